@@ -91,6 +91,7 @@ def snapshot_batch(raw: DeliveryTables, name: str, file_date: str, data_source:
     path = layout.snapshot_path(name, file_date)
     write_path(df, path, layout.fmt, ["race_year"] if name == "races" else None)
     if register:
+        create_layer_database(spark, layout.processed_db, layout.processed)
         register_partitioned_path(spark, layout.processed_table(name), path, layout.fmt)
     return Stored(path, df.schema)
 
@@ -103,6 +104,7 @@ def load_fact_batch(raw: DeliveryTables, name: str, file_date: str, data_source:
     path = layout.processed_path(name)
     overwrite_partitions_path(df, path, ["race_id"], layout.fmt)
     if register:
+        create_layer_database(raw.spark, layout.processed_db, layout.processed)
         register_partitioned_path(raw.spark, layout.processed_table(name), path, layout.fmt)
     return Stored(path, df.schema)
 
@@ -125,15 +127,18 @@ def _snapshot(spark: SparkSession, layout: Layout, name: str, file_date: str) ->
 
 
 def batch_rows_from_processed(spark: SparkSession, layout: Layout, file_date: str,
-                              stamp=None) -> DataFrame:
+                              stamp=None, results: DataFrame | None = None) -> DataFrame:
     """Presentation rows of D from the processed layer.
 
     D's results (now stored under the races D replaced) joined to D's
-    dimension snapshots on the same keys as the full enrichment.
+    dimension snapshots on the same keys as the full enrichment. The caller
+    may pass D's conformed results, exactly the rows just stored, which
+    spares listing every race partition of the processed table.
     """
     stamp = audit_clock() if stamp is None else stamp
-    results = (read_processed(spark, layout, "results")
-               .filter(F.col("file_date") == F.lit(file_date))
+    if results is None:
+        results = read_processed(spark, layout, "results")
+    results = (results.filter(F.col("file_date") == F.lit(file_date))
                .select("race_id", "driver_id", "constructor_id", "grid", "position",
                        "fastest_lap", F.col("time").alias("race_time"), "points", "file_date"))
     races = _snapshot(spark, layout, "races", file_date).select(
@@ -206,7 +211,10 @@ def incremental_load(raw: DeliveryTables, file_date: str, data_source: str, layo
             stored[step] = load_fact_batch(raw, name, file_date, data_source, layout, stamp,
                                            register)
         elif step == "race_results_batch":
-            rows = batch_rows_from_processed(spark, layout, file_date, stamp)
+            delivered = conform_batch(raw.at("results", file_date)
+                                      .filter(F.col("raceId").isNotNull()),
+                                      "results", file_date, data_source, stamp)
+            rows = batch_rows_from_processed(spark, layout, file_date, stamp, delivered)
             stored[step] = write_race_results(rows, layout)
         elif step == "refresh_driver_standings_seasons":
             results = stored_or_read(spark, layout, RACE_RESULTS, stored)
