@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from pitwall.functions.columns import full_name, race_timestamp
 from pitwall.sources.deliveries import DeliveryTables
@@ -199,7 +200,7 @@ def unparsed_race_times(tables: DeliveryTables) -> DataFrame:
                     "name", "date", "time"))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(text: pd.Series) -> pd.Series:
     """Unicode NFC form; Spark has no built-in for normalization."""
     return text.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)

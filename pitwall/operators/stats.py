@@ -203,12 +203,17 @@ def nationality_points_by_season(enriched: DataFrame) -> DataFrame:
 def standings_after_each_race(enriched: DataFrame) -> DataFrame:
     """Running season points of each driver after every race they started.
 
-    Races on the same day count together (a range frame on the date).
+    Races on the same day count together (a range frame on the date). A
+    race without a date is on or before no date: it adds to no running
+    total and has none of its own.
     """
     per_race = (enriched.groupBy("race_id", "driver_id")
                 .agg(F.max("race_year").alias("race_year"), F.max("race_day").alias("race_date"),
                      F.sum("points").alias("points")))
-    running = (Window.partitionBy("race_year", "driver_id").orderBy("race_date")
+    running = (Window.partitionBy("race_year", "driver_id")
+               .orderBy(F.col("race_date").asc_nulls_last())
                .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    dated = F.col("race_date").isNotNull()
+    total = F.sum(F.when(dated, F.col("points"))).over(running)
     return per_race.select("race_year", "race_id", "race_date", "driver_id",
-                           F.sum("points").over(running).alias("cumulative_points"))
+                           F.when(dated, total).alias("cumulative_points"))

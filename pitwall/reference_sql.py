@@ -426,9 +426,10 @@ STANDINGS_AFTER_EACH_RACE = "WITH " + _ENRICHED + """,
 per AS (SELECT race_id, driver_id, max(race_year) AS race_year, max(race_day) AS race_date,
                sum(points) AS points FROM enriched GROUP BY race_id, driver_id)
 SELECT race_year, race_id, race_date, driver_id,
-       sum(points) OVER (PARTITION BY race_year, driver_id ORDER BY race_date
-                         RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-         AS cumulative_points
+       CASE WHEN race_date IS NOT NULL THEN
+         sum(CASE WHEN race_date IS NOT NULL THEN points END) OVER (
+           PARTITION BY race_year, driver_id ORDER BY race_date NULLS LAST
+           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS cumulative_points
 FROM per
 """
 
