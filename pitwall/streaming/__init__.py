@@ -22,6 +22,20 @@ from pitwall.streaming.deliveries import (
 # Data-source label stored in the lineage columns of the streamed loads.
 DATA_SOURCE = "raw-deliveries"
 
+# Stored schemas (DDL), so partition columns keep their written types on reading.
+RACE_RESULTS_SCHEMA = (
+    "race_id BIGINT, race_year INT, race_name STRING, race_date TIMESTAMP, "
+    "circuit_location STRING, driver_name STRING, driver_number INT, "
+    "driver_nationality STRING, team STRING, grid INT, fastest_lap INT, race_time STRING, "
+    "points FLOAT, position INT, file_date STRING, created_date TIMESTAMP")
+STANDINGS_SCHEMA = (
+    "race_year INT, driver_name STRING, driver_nationality STRING, team STRING, "
+    "total_points DOUBLE, wins BIGINT, rank INT")
+LAP_TIMES_SCHEMA = (
+    "race_id BIGINT, driver_id BIGINT, lap INT, position INT, time STRING, "
+    "milliseconds INT, ingestion_date TIMESTAMP, filename STRING, data_source STRING, "
+    "file_date STRING")
+
 
 def stream_race_results(spark: SparkSession, folder: str) -> DataFrame:
     """Race results kept current as result deliveries stream in."""
@@ -30,7 +44,7 @@ def stream_race_results(spark: SparkSession, folder: str) -> DataFrame:
     landing = land_deliveries(raw, "results", f"{root}/landing/results")
     sink = f"{root}/presentation/race_results"
     stream_results(spark, raw, landing, sink, f"{root}/progress/race_results")
-    return spark.read.parquet(sink).select(*RACE_RESULT_COLUMNS)
+    return spark.read.schema(RACE_RESULTS_SCHEMA).parquet(sink).select(*RACE_RESULT_COLUMNS)
 
 
 def stream_driver_standings(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +56,7 @@ def stream_driver_standings(spark: SparkSession, folder: str) -> DataFrame:
     standings = f"{root}/presentation/driver_standings"
     stream_results(spark, raw, landing, sink, f"{root}/progress/race_results",
                    standings_sink=standings)
-    return spark.read.parquet(standings).select(
+    return spark.read.schema(STANDINGS_SCHEMA).parquet(standings).select(
         "race_year", "driver_name", "driver_nationality", "team", "total_points", "wins",
         "rank")
 
@@ -54,6 +68,6 @@ def stream_lap_times_load(spark: SparkSession, folder: str) -> DataFrame:
     landing = land_deliveries(raw, "lap_times", f"{root}/landing/lap_times")
     sink = f"{root}/processed/lap_times"
     stream_lap_times(spark, landing, sink, f"{root}/progress/lap_times", DATA_SOURCE)
-    return spark.read.parquet(sink).select(
+    return spark.read.schema(LAP_TIMES_SCHEMA).parquet(sink).select(
         "race_id", "driver_id", "lap", "position", "time", "milliseconds", "ingestion_date",
         "filename", "data_source", "file_date")

@@ -113,13 +113,7 @@ def apply_result_batch(batch: DataFrame, raw: DeliveryTables, sink: str,
 def refresh_streamed_standings(spark: SparkSession, race_results: str, touched: DataFrame,
                                sink: str, entity: str = DRIVER) -> None:
     """Recompute the standings of the seasons a micro-batch touched."""
-    schema = StructType.fromDDL(
-        "race_id BIGINT, race_year INT, race_name STRING, race_date TIMESTAMP, "
-        "circuit_location STRING, driver_name STRING, driver_number INT, "
-        "driver_nationality STRING, team STRING, grid INT, fastest_lap INT, "
-        "race_time STRING, points FLOAT, position INT, file_date STRING, "
-        "created_date TIMESTAMP")
-    stored = spark.read.schema(schema).parquet(race_results)
+    stored = spark.read.schema(touched.schema).parquet(race_results)
     seasons = touched.select("race_year").distinct().checkpoint()
     standings = wins_standings(stored.join(seasons, "race_year", "left_semi"), entity)
     overwrite_partitions_path(standings, sink, ["race_year"])
