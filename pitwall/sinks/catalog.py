@@ -80,6 +80,11 @@ def temp_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def use_database(spark: SparkSession, name: str) -> None:
+    """Resolve unqualified names in one database (jobs qualify every name anyway)."""
+    spark.catalog.setCurrentDatabase(name)
+
+
 def describe_table(spark: SparkSession, table: str) -> DataFrame:
     """Columns, format, partitioning and location of a table."""
     return spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}")
