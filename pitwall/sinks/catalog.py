@@ -53,13 +53,27 @@ def register_raw_file_table(spark: SparkSession, table: str, folder: str, name:
 
 def register_partitioned_path(spark: SparkSession, table: str, path: str,
                               fmt: str = "parquet") -> None:
-    """Point a table at a partitioned folder and load its partition list."""
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
-    spark.sql(f"CREATE TABLE {_quote(table)} USING {fmt} LOCATION '{path}'")
-    if spark.table(table).schema and _is_partitioned(spark, table):
+    """Point a table at a (partitioned) folder and load its partition list.
+
+    A table already defined over the same folder only picks up new
+    partitions; otherwise it is redefined (an external table, so its old
+    files stay where they are).
+    """
+    if not _defined_at(spark, table, path):
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
+        spark.sql(f"CREATE TABLE {_quote(table)} USING {fmt} LOCATION '{path}'")
+    if _is_partitioned(spark, table):
         spark.sql(f"ALTER TABLE {_quote(table)} RECOVER PARTITIONS")
 
 
+def _defined_at(spark: SparkSession, table: str, path: str) -> bool:
+    if not spark.catalog.tableExists(table):
+        return False
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").collect()
+    location = next((r.data_type for r in rows if r.col_name == "Location"), "")
+    return location.rstrip("/").removeprefix("file:") == path.rstrip("/").removeprefix("file:")
+
+
 def _is_partitioned(spark: SparkSession, table: str) -> bool:
     return any(c.isPartition for c in spark.catalog.listColumns(table))
 
