@@ -118,12 +118,13 @@ def pit_stop_summary(tables: DeliveryTables) -> DataFrame:
         F.max("milliseconds").alias("longest_milliseconds"))
 
 
-def lap_time_percentiles(tables: DeliveryTables, accuracy: int = 10000) -> DataFrame:
+def lap_time_percentiles(tables: DeliveryTables, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile lap time per race.
 
     ``percentile_approx`` keeps a bounded quantile sketch per race and
-    merges sketches map-side; with the default accuracy the rank error is
-    at most n/10000.
+    merges sketches map-side; the rank error is at most n/accuracy, so the
+    default stays ten times inside a 1% rank tolerance while keeping the
+    sketches small.
     """
     laps = tables.current("lap_times").filter(F.col("milliseconds").isNotNull())
     q = F.percentile_approx("milliseconds", [0.5, 0.9], accuracy)
