@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     checkpoints = tmp_path_factory.mktemp("checkpoints")
+    warehouse = tmp_path_factory.mktemp("warehouse")
     session = (SparkSession.builder.master("local[*]")
                .appName("pitwall-tests")
                .config("spark.sql.shuffle.partitions", "8")
@@ -18,6 +19,7 @@ def spark(tmp_path_factory):
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", str(checkpoints))
+               .config("spark.sql.warehouse.dir", str(warehouse))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
