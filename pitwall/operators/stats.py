@@ -218,3 +218,18 @@ def standings_after_each_race(enriched: DataFrame) -> DataFrame:
     total = F.sum(F.when(dated, F.col("points"))).over(running)
     return per_race.select("race_year", "race_id", "race_date", "driver_id",
                            F.when(dated, total).alias("cumulative_points"))
+
+
+def team_reliability(enriched: DataFrame) -> DataFrame:
+    """Starts, retirements and finishing rate per team and season.
+
+    A retirement is a start without a classified position. Exact repeats
+    count once.
+    """
+    starts = enriched.select("result_id", "race_id", "driver_id", "race_year", "team",
+                             "position").dropDuplicates()
+    return (starts.groupBy("race_year", "team")
+            .agg(F.count(F.lit(1)).alias("starts"),
+                 F.count_if(F.col("position").isNull()).alias("retirements"))
+            .withColumn("finish_rate",
+                        (F.col("starts") - F.col("retirements")) / F.col("starts")))

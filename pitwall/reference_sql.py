@@ -433,6 +433,15 @@ SELECT race_year, race_id, race_date, driver_id,
 FROM per
 """
 
+TEAM_RELIABILITY = "WITH " + _ENRICHED + """,
+starts AS (SELECT DISTINCT result_id, race_id, driver_id, race_year, team, position
+           FROM enriched)
+SELECT race_year, team, count(*) AS starts,
+       count(CASE WHEN position IS NULL THEN 1 END) AS retirements,
+       (count(*) - count(CASE WHEN position IS NULL THEN 1 END)) / count(*) AS finish_rate
+FROM starts GROUP BY race_year, team
+"""
+
 # Query name -> reference SQL, for the reports that have one.
 BY_QUERY = {
     "ranked_dominant_drivers": RANKED_DOMINANT_DRIVERS,
@@ -475,4 +484,5 @@ BY_QUERY = {
     "circuit_winners": CIRCUIT_WINNERS,
     "nationality_points_by_season": NATIONALITY_POINTS_BY_SEASON,
     "standings_after_each_race": STANDINGS_AFTER_EACH_RACE,
+    "team_reliability": TEAM_RELIABILITY,
 }

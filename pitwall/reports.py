@@ -374,6 +374,11 @@ def nationality_points_by_season(spark: SparkSession, folder: str) -> DataFrame:
     return stats.nationality_points_by_season(enrich_current(_tables(spark, folder)))
 
 
+def team_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """Starts, retirements and finishing rate per team and season."""
+    return stats.team_reliability(enrich_current(_tables(spark, folder)))
+
+
 def standings_after_each_race(spark: SparkSession, folder: str) -> DataFrame:
     """Running season points of each driver after every race."""
     return stats.standings_after_each_race(enrich_current(_tables(spark, folder)))
