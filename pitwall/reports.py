@@ -509,6 +509,12 @@ def affected_seasons(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, folder: str, entity: str) -> DataFrame:
+    """Apply the season refresh of every delivery in date order; stored standings.
+
+    For each delivery D the presentation state after D (latest delivery of
+    each race up to D) gives the seasons D touched, which are recomputed from
+    all their rows and replace only their ``race_year`` partitions.
+    """
     tables = _tables(spark, folder)
     layout = Layout.under(run_folder(spark, f"refresh-{entity}"))
     all_rows = batch_race_results(tables)
