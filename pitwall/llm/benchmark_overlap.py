@@ -217,7 +217,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
         ("n_words", pa.int64()), ("n_hit", pa.int64()),
         ("spans", pa.list_(pa.struct([(x, pa.int64()) for x in ("first_word", "last_word", "start", "end")]))),
         ("items", pa.list_(pa.int64()))])
-    rest = F.struct(*[F.col(name) for name in docs.columns])
+    rest = F.struct(*[F.col(name) for name in docs.columns if name != "text"])
     out = docs.select("text", rest.alias("row"), F.lit(None).cast(kind).alias("overlap"))
     for block in range(blocks):
         # item_id as long and at most a block of text reach the driver
@@ -237,7 +237,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
                 yield pa.RecordBatch.from_arrays([batch.column("text"), batch.column("row"), pa.array(found, arrow)], ["text", "row", "overlap"])
 
         out = out.mapInArrow(search, f"text string, row {out.schema['row'].dataType.simpleString()}, overlap {kind}")
-    return out.select("row.*", "overlap")
+    return out.select(*[F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns], "overlap")
 
 
 #: A document is contaminated if at least one word in twenty lies in a benchmark passage.

@@ -93,8 +93,8 @@ def _sets(docs: DataFrame, n: int, similar: tuple[int, int]) -> DataFrame:
             if len(copies):
                 place = np.minimum(np.searchsorted(copies, tokens["doc"]), len(copies) - 1)
                 tokens = {name: x[copies[place] != tokens["doc"]] for name, x in tokens.items()}
-            one = exchange.dealt(exchange.part_of(tokens["token"], parts), tokens)
-            two = exchange.dealt(exchange.part_of(mix(sets["id"].astype(np.uint64)), parts), sets)
+            one = exchange.dealt(exchange.part_of(tokens["token"], parts), tokens | {"token": exchange.narrow(tokens["token"])})
+            two = exchange.dealt(exchange.document_part(sets["id"], parts), sets)
             none = lambda rows, k: [pa.nulls(len(rows), pa.binary())] * k
             names = ["part", "token", "doc", "id", "size", "key"]
             yield pa.RecordBatch.from_arrays([*one.columns, *none(one, 3)], names)
@@ -111,37 +111,43 @@ def _sets(docs: DataFrame, n: int, similar: tuple[int, int]) -> DataFrame:
             yield from flush(held)
 
     def count(batches):
-        x = exchange.gathered(batches, {"token": np.uint64, "doc": np.int64, "id": np.int64, "size": np.int64, "key": np.int64})
-        order = np.argsort(x["token"], kind="stable")
-        token, doc = x["token"][order], x["doc"][order]
+        held, names = [], ["part", "token", "doc", "power", "id", "size", "key"]
+        for batch in batches:
+            own = batch.filter(batch.column("id").is_valid())  # sizes and keys only pass through
+            yield pa.RecordBatch.from_arrays([own.column("part"), *[pa.nulls(len(own), pa.binary())] * 3, *(own.column(x) for x in names[4:])], names)
+            held.append(batch.select(["token", "doc"]))
+        x = exchange.gathered(held, {"token": np.uint8, "doc": np.int64})
+        token, doc = exchange.widened(x["token"]), x["doc"]
+        order = np.argsort(token, kind="stable")
+        token, doc = token[order], doc[order]
         starts = np.flatnonzero(np.diff(token, prepend=~token[:1]))
         many = np.diff(np.append(starts, len(token)))
         power = np.repeat(np.log2(many).astype(np.uint8), many)
-        shared = power > 0
-        out = exchange.dealt(doc[shared], {"token": token[shared], "power": power[shared]})
-        names = ["doc_id", "token", "power", "size", "key"]
-        none = pa.nulls(len(out), pa.int64())
-        yield pa.RecordBatch.from_arrays([*out.columns, none, none], names)
-        none = pa.nulls(len(x["id"]), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(x["id"]), none, none, pa.array(x["size"]), pa.array(x["key"])], names)
+        token, doc, power = token[power > 0], doc[power > 0], power[power > 0]
+        out = exchange.dealt(exchange.document_part(doc, parts), {"token": exchange.narrow(token), "doc": doc, "power": power})
+        yield pa.RecordBatch.from_arrays([*out.columns, *[pa.nulls(len(out), pa.binary())] * 3], names)
 
     def index(batches):
-        for batch in batches:
+        x = exchange.gathered(batches, {"token": np.uint8, "doc": np.int64, "power": np.uint8, "id": np.int64, "size": np.int64, "key": np.int64})
+        order = np.argsort(x["doc"], kind="stable")
+        doc, token, power = x["doc"][order], exchange.widened(x["token"])[order], x["power"][order]
+        ids, one = np.unique(x["id"], return_index=True)
+        sizes, keys = x["size"][one], x["key"][one]
+        first, end = np.searchsorted(doc, ids), np.searchsorted(doc, ids, "right")
+        for some in np.array_split(np.arange(len(ids)), 1 + len(ids) // 2000):
             tokens, entries = [], []
-            for cells, size in zip(batch.column("cells").to_pylist(), batch.column("size").to_pylist()):
-                token = np.frombuffer(b"".join(x["token"] for x in cells if x["token"]), np.uint64)
-                power = np.frombuffer(b"".join(x["power"] for x in cells if x["power"]), np.uint8)
-                entry = _prefix_entries(token, power, size, similar)
+            for i in some:
+                own = slice(first[i], end[i])
+                entry = _prefix_entries(token[own], power[own], int(sizes[i]), similar)
                 entries.append(entry.view(np.int64))
-                tokens.append(token.view(np.int64) if len(entry) else None)
+                tokens.append(token[own].view(np.int64) if len(entry) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("size"), batch.column("key"), pa.array(tokens, pa.list_(pa.int64())), pa.array(entries, pa.list_(pa.int64()))],
+                [pa.array(ids[some]), pa.array(sizes[some]), pa.array(keys[some]), pa.array(tokens, pa.list_(pa.int64())), pa.array(entries, pa.list_(pa.int64()))],
                 ["doc_id", "size", "key", "tokens", "entries"])
 
     sent = exchange.exchanged(docs.mapInArrow(shingle, exchange.schema("token", "doc", "id", "size", "key")))
-    return (sent.mapInArrow(count, "doc_id long, token binary, power binary, size long, key long")
-            .groupBy("doc_id").agg(F.collect_list(F.struct("token", "power")).alias("cells"), F.max("size").alias("size"), F.max("key").alias("key"))
-            .mapInArrow(index, "doc_id long, size long, key long, tokens array<bigint>, entries array<bigint>"))
+    counted = sent.mapInArrow(count, exchange.schema("token", "doc", "power", "id", "size", "key"))
+    return exchange.exchanged(counted).mapInArrow(index, "doc_id long, size long, key long, tokens array<bigint>, entries array<bigint>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similar: tuple[int, int]) -> DataFrame:

@@ -131,12 +131,11 @@ def _candidates(docs: DataFrame, length: int) -> DataFrame:
         key, doc, shared = _shared_in(held["asked"], held["asked_doc"])
         key = np.concatenate([key[shared], held["settled"].astype(np.uint32)])
         doc = np.concatenate([doc[shared], held["settled_doc"]])
-        out = exchange.dealt(doc, {"keys": key})
-        yield pa.RecordBatch.from_arrays(out.columns, ["doc_id", "keys"])
+        yield exchange.dealt(exchange.document_part(doc, parts), {"doc": doc, "keys": key})
 
     asked = docs.mapInArrow(sample, exchange.schema("asked", "asked_doc", "settled", "settled_doc"))
-    return (exchange.exchanged(asked).mapInArrow(answer, "doc_id long, keys binary")
-            .groupBy("doc_id").agg(F.collect_list("keys").alias("keys")))
+    shared = exchange.exchanged(asked).mapInArrow(answer, exchange.schema("doc", "keys"))
+    return exchange.per_document(shared, {"keys": np.uint32})
 
 
 class Surroundings:
@@ -205,10 +204,12 @@ def _answers(docs: DataFrame, length: int) -> DataFrame:
     def gather(batches):
         def read():
             for batch in batches:
-                ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-                keys = [np.frombuffer(b"".join(x or []), np.uint32) for x in batch.column("keys").to_pylist()]
+                ids = batch.column("doc_id").fill_null(0).to_numpy()  # rows without an id have no keys
+                keys = [np.frombuffer(x or b"", np.uint32) for x in batch.column("keys").to_pylist()]
                 for texts, at, document, key in _with_ids(batch, length):
                     mine = keys[texts.first : texts.first + len(texts)]
+                    if not any(map(len, mine)):
+                        continue
                     owner = np.repeat(np.arange(len(mine), dtype=np.uint64), [len(x) for x in mine])
                     wanted = owner << np.uint64(32) | np.concatenate(mine)
                     hit = np.isin(document.astype(np.uint64) << np.uint64(32) | key.astype(np.uint32), wanted)
@@ -227,8 +228,8 @@ def _answers(docs: DataFrame, length: int) -> DataFrame:
             some, rest = order[first], order[~first]  # copies inside this task are repeated whole
             to = exchange.part_of(x["short"], parts)
             names = ["around", "left", "right", "doc"]
-            asked = exchange.dealt(to[some], {name: x[name][some] for name in names})
-            spread = exchange.part_of(mix(x["key"] + x["doc"].astype(np.uint64)), parts)
+            asked = exchange.dealt(to[some], {name: x[name][some] for name in names}, ("around",))
+            spread = exchange.document_part(x["doc"], parts)
             ends = np.maximum(0, length - x["right"].astype(np.int64)).astype(np.uint8)
             fits = rest[ends[rest] <= x["left"][rest]]
             done = exchange.dealt(spread[fits], {"s_doc": x["doc"][fits], "s_key": x["key"][fits], "s_least": ends[fits], "s_most": x["left"][fits]})
@@ -239,22 +240,22 @@ def _answers(docs: DataFrame, length: int) -> DataFrame:
 
     def settle(batches):
         x = exchange.gathered(batches, {"around": np.uint8, "left": np.uint8, "right": np.uint8, "doc": np.int64,
-                                        "s_doc": np.int64, "s_key": np.uint64, "s_least": np.uint8, "s_most": np.uint8})
+                                        "s_doc": np.int64, "s_key": np.uint64, "s_least": np.uint8, "s_most": np.uint8}, ("around",))
         around = x["around"].reshape(-1, width)
         least, most = repeated_starts(around, x["left"], x["right"], x["doc"], length)
         found = np.flatnonzero(least <= most)
         rows = np.arange(len(found) + 1) * width
         flat = Texts(around[found].reshape(-1), rows)
         key = mix(flat.hashes(rows[:-1], rows[1:]) + x["left"][found].astype(np.uint64) * np.uint64(257) + x["right"][found])
-        out = exchange.dealt(np.concatenate([x["doc"][found], x["s_doc"]]), {
-            "key": np.concatenate([key, x["s_key"]]), "least": np.concatenate([least[found], x["s_least"]]),
+        doc = np.concatenate([x["doc"][found], x["s_doc"]])
+        yield exchange.dealt(exchange.document_part(doc, parts), {
+            "doc": doc, "key": np.concatenate([key, x["s_key"]]), "least": np.concatenate([least[found], x["s_least"]]),
             "most": np.concatenate([most[found], x["s_most"]])})
-        yield pa.RecordBatch.from_arrays(out.columns, ["doc_id", "key", "least", "most"])
 
     columns = ["around", "left", "right", "doc", "s_doc", "s_key", "s_least", "s_most"]
-    return (exchange.exchanged(docs.mapInArrow(gather, exchange.schema(*columns)))
-            .mapInArrow(settle, "doc_id long, key binary, least binary, most binary")
-            .groupBy("doc_id").agg(F.collect_list(F.struct("key", "least", "most")).alias("found")))
+    settled = exchange.exchanged(docs.mapInArrow(gather, exchange.schema(*columns))).mapInArrow(settle, exchange.schema("doc", "key", "least", "most"))
+    found = exchange.per_document(settled, {"key": np.uint64, "least": np.uint8, "most": np.uint8})
+    return found.select("doc_id", F.struct("key", "least", "most").alias("found"))
 
 
 def _spans(texts: Texts, at: np.ndarray, document: np.ndarray, found: list, length: int) -> np.ndarray:
@@ -262,8 +263,7 @@ def _spans(texts: Texts, at: np.ndarray, document: np.ndarray, found: list, leng
     change = np.zeros(int(texts.offsets[-1]) + 1, np.int32)
     for i in np.flatnonzero([bool(x) for x in found]):
         mine = at[document == i] if len(found) == 1 else at[np.searchsorted(document, i) : np.searchsorted(document, i, "right")]
-        join = lambda name, kind: np.frombuffer(b"".join(x[name] for x in found[i]), kind)
-        key, least, most = join("key", np.uint64), join("least", np.uint8), join("most", np.uint8)
+        key, least, most = (np.frombuffer(found[i][name], kind) for name, kind in (("key", np.uint64), ("least", np.uint8), ("most", np.uint8)))
         order = np.argsort(key)
         for j in range(0, len(mine), 1 << 15):
             some = mine[j : j + (1 << 15)]
@@ -294,9 +294,11 @@ def find_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = Fal
     if not 24 <= length <= 250:
         raise ValueError("length must be from 24 to 250 bytes")
     texts = docs.select("doc_id", "text").where("doc_id is not null")
-    slim = docs.select(F.col("doc_id").alias("_id"), F.col("text"))
+    # Both joins read the same columns, so that Spark moves the texts once and reads them twice.
+    rest = [F.col(name) for name in docs.columns if name != "text"]
+    left = docs.select(F.col("doc_id").alias("_id"), "text", F.struct(*rest).alias("row"))
     shared = _candidates(texts, length).withColumnRenamed("doc_id", "_shared")
-    joined = slim.join(shared, F.col("_id") == F.col("_shared")).select(F.col("_id").alias("doc_id"), "text", "keys")
+    joined = left.join(shared, F.col("_id") == F.col("_shared"), "left").select(F.col("_id").alias("doc_id"), "text", "row", "keys")
     answers = _answers(joined, length).withColumnRenamed("doc_id", "_found")
 
     def cut(batches):
@@ -325,15 +327,14 @@ def find_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = Fal
                     digests.append(hashlib.sha256(kept[-1]).hexdigest())
             span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(kept, pa.binary()), pa.array(removed, span), pa.array(sizes, pa.int64()), pa.array(digests, pa.string())],
-                ["row", "kept", "removed", "n_bytes", "kept_sha256"])
+                [batch.column("row"), batch.column("text"), pa.array(kept, pa.binary()), pa.array(removed, span), pa.array(sizes, pa.int64()), pa.array(digests, pa.string())],
+                ["row", "text", "kept", "removed", "n_bytes", "kept_sha256"])
 
-    rest = [F.col(name) for name in docs.columns if name != "text"]
-    left = docs.select(F.col("doc_id").alias("_id"), "text", F.struct(*rest).alias("row"))
-    together = left.join(answers, F.col("_id") == F.col("_found"), "left").select("row", "text", "found")
+    together = left.join(answers, F.col("_id") == F.col("_found"), "left").select("_id", "text", "row", "found")
     kind = together.schema["row"].dataType.simpleString()
-    out = together.mapInArrow(cut, f"row {kind}, kept binary, removed array<struct<start:bigint,end:bigint>>, n_bytes long, kept_sha256 string")
-    return out.select("row.*", "kept", "removed", "n_bytes", "kept_sha256")
+    out = together.mapInArrow(cut, f"row {kind}, text string, kept binary, removed array<struct<start:bigint,end:bigint>>, n_bytes long, kept_sha256 string")
+    columns = [F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns]
+    return out.select(*columns, "kept", "removed", "n_bytes", "kept_sha256")
 
 
 def passage_repeats(spark, folder: str) -> DataFrame:
