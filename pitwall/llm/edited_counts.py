@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.text import slices
-from pitwall.llm.tokens import WordTokenizer, default_tokenizer
+from pitwall.llm.tokens import default_tokenizer, word_tokenizer
 
 SEGMENT_BYTES = 512
 
@@ -40,7 +40,7 @@ def token_trees(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     path = tokenizer or default_tokenizer()
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(path)
+        words = word_tokenizer(path)
         for batch in batches:
             trees = []
             for texts in slices(batch.column("text")):
@@ -104,7 +104,7 @@ def apply_edits(trees: DataFrame, edits: DataFrame, tokenizer: str | None = None
     held = edits.groupBy(F.col("doc_id").alias("_id")).agg(F.array_sort(F.collect_list(F.struct("start", "end", "text"))).alias("edits"))
 
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordTokenizer(path).tokenizer.encode
+        encode = word_tokenizer(path).tokenizer.encode
         count = lambda part: len(encode(part.decode("utf-8", "replace"), add_special_tokens=False).ids)
         for batch in batches:
             texts, trees, totals, work = [], [], [], []

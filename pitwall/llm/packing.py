@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.text import slices
-from pitwall.llm.tokens import WordTokenizer, default_tokenizer
+from pitwall.llm.tokens import default_tokenizer, word_tokenizer
 
 LENGTH = 4096
 #: Documents that one task packs together. Each task may leave one sequence half empty.
@@ -28,7 +28,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, length: int = LE
     path = tokenizer or default_tokenizer()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(path)
+        words = word_tokenizer(path)
         for batch in batches:
             for texts in slices(batch.column("text")):
                 ids, begins = words.encode(texts, last)

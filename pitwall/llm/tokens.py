@@ -6,14 +6,16 @@ task encodes each word that it has not met before and looks up the others.
 
 from __future__ import annotations
 
+import functools
 import os
+import string
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from pitwall.llm.text import Texts
 
-_MOST_WORDS = 1 << 19
+_MOST_WORDS = 1 << 21
 
 
 def default_tokenizer() -> str:
@@ -27,11 +29,15 @@ def ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
 
 
 class WordTokenizer:
-    """Encodes slices of texts; keeps the ids of up to half a million words between calls."""
+    """Encodes slices of texts; keeps the ids of up to about two million words between calls."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
+        ids = lambda letters: [self.tokenizer.encode(x, add_special_tokens=False).ids for x in letters]
+        self.ignores_case = ids(string.ascii_uppercase) == ids(string.ascii_lowercase)
+        # Whether a full stop or comma after a letter is always encoded on its own.
+        self.parts_stops = all(ids([x + y]) == [ids([x])[0] + ids([y])[0]] for x in string.ascii_letters for y in ".,")
         self._forget()
 
     def _forget(self) -> None:
@@ -42,7 +48,7 @@ class WordTokenizer:
         if len(self.known) > _MOST_WORDS:
             self._forget()
         data = texts.data.tobytes()
-        words = [data[a:b].decode("utf-8", "replace") for a, b in zip(starts, ends)]
+        words = [data[a:b].decode("utf-8", "replace") for a, b in zip(starts.tolist(), ends.tolist())]
         found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         count = np.array([len(x) for x in found], np.int64)
         first = len(self.ids) + np.cumsum(count) - count
@@ -52,13 +58,26 @@ class WordTokenizer:
         self.known = known[order]
         self.first, self.count = np.concatenate([self.first, first])[order], np.concatenate([self.count, count])[order]
 
-    def words(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Words as from `Texts.words`, with the place of each one's ids in `self.ids` and their number."""
+    def words(self, texts: Texts, part: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Words as from `Texts.words`, with the place of each one's ids in `self.ids` and their number.
+
+        With `part`, a stop or comma at a word's end may be a word of its own: fewer different words are left.
+        """
         starts, ends, firsts = texts.words()
+        if part and self.parts_stops and len(starts):
+            last, before = texts.data[ends - 1], texts.data[np.maximum(ends - 2, starts)] | 0x20
+            stop = ((last == ord(".")) | (last == ord(","))) & (before >= ord("a")) & (before <= ord("z")) & (ends - starts > 1)
+            second = np.cumsum(1 + stop)[stop] - 1
+            starts, ends = np.repeat(starts, 1 + stop), np.repeat(ends, 1 + stop)
+            starts[second] = ends[second] - 1
+            ends[second - 1] -= 1
+            firsts = np.searchsorted(starts, texts.offsets)
+        if self.ignores_case:
+            texts = Texts(texts.data[: texts.offsets[-1]], texts.offsets, lower=True)
         hashes, one, which = np.unique(texts.hashes(starts, ends), return_index=True, return_inverse=True)
-        new = ~np.isin(hashes, self.known)
-        if len(self.known) > _MOST_WORDS:
-            new[:] = True
+        new = np.ones(len(hashes), bool)
+        if 0 < len(self.known) <= _MOST_WORDS:
+            new = self.known[np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)] != hashes
         if new.any():
             self._learn(texts, hashes[new], starts[one[new]], ends[one[new]])
         place = np.searchsorted(self.known, hashes)[which]
@@ -66,7 +85,7 @@ class WordTokenizer:
 
     def encode(self, texts: Texts, last: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, `last` after each document's own, and where each document's begin."""
-        _, _, firsts, first, count = self.words(texts)
+        _, _, firsts, first, count = self.words(texts, part=True)
         before = np.concatenate([[0], np.cumsum(count)])[firsts]
         begins = before + np.arange(len(before))
         out = np.full(begins[-1], last, np.int32)
@@ -74,3 +93,9 @@ class WordTokenizer:
         own[begins[1:] - 1] = False
         out[own] = self.ids[ranges(first, count)]
         return out, begins
+
+
+@functools.cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per Python worker, so that tasks after the first know its words."""
+    return WordTokenizer(path)
