@@ -1,6 +1,6 @@
 """Finds passages of benchmark items in documents, with an FM-index over each shard.
 
-A shard is one batch of documents. Its words are numbered by the benchmark's
+A shard is a run of documents in one batch. Its words are numbered by the benchmark's
 vocabulary; runs of such words that are too short for any searched phrase are left
 out, and the rest is indexed: suffix order, its Burrows-Wheeler transform as a
 wavelet matrix, and the positions of sampled suffixes. All phrases are then searched
@@ -23,6 +23,7 @@ from pitwall.llm.text import NOT_ALNUM, slices
 WINDOW = 13
 _BLOCK_BYTES = 32 << 20
 _SAMPLE = 8
+_SHARD_WORDS = 1 << 18
 
 
 class WordIndex:
@@ -48,7 +49,7 @@ class WordIndex:
         self.levels, column = [], before
         for bit in reversed(range(max(1, int(symbols.max(initial=0)).bit_length()))):
             ones = (column >> bit) & 1
-            count = np.concatenate([[0], np.cumsum(ones)])
+            count = np.concatenate([[0], np.cumsum(ones)]).astype(np.int32)
             self.levels.append((bit, count, n - count[-1]))
             column = np.concatenate([column[ones == 0], column[ones == 1]])
         self.before = before
@@ -127,30 +128,11 @@ def _runs_of_known(symbols: np.ndarray, firsts: np.ndarray, least: int) -> np.nd
     return known & (np.bincount(run[known], minlength=len(new) + 1)[run] >= least)
 
 
-def _searched(batch: pa.RecordBatch, phrases: Phrases) -> tuple[np.ndarray, list, list]:
-    """For each document its number of words, the ranges of hit words with their bytes, and the items found."""
-    n = batch.num_rows
-    n_words = np.zeros(n, np.int64)
-    parts = []
-    least = int(phrases.lengths.min(initial=1))
-    for texts in slices(batch.column("text"), lower=True):
-        starts, ends, firsts = texts.words(NOT_ALNUM)
-        n_words[texts.first : texts.first + len(texts)] = np.diff(firsts)
-        if not len(phrases.vocabulary) or not len(starts):
-            continue
-        hashes = texts.hashes(starts, ends)
-        place = np.minimum(np.searchsorted(phrases.vocabulary, hashes), len(phrases.vocabulary) - 1)
-        symbols = np.where(phrases.vocabulary[place] == hashes, place + 1, 0)
-        kept = np.flatnonzero(_runs_of_known(symbols, firsts, least))
-        document = np.searchsorted(firsts, kept, "right") - 1
-        base = texts.offsets[document]
-        parts.append((symbols[kept], document + texts.first, kept - firsts[document], starts[kept] - base, ends[kept] - base))
-    spans, items = [[] for _ in range(n)], [[] for _ in range(n)]
-    if not parts:
-        return n_words, spans, items
+def _search_shard(parts: list[tuple], phrases: Phrases, spans: list, items: list) -> None:
+    """Adds what is found in a shard's runs of known words to its documents' spans and items."""
     symbols, document, word, start, end = (np.concatenate(x) for x in zip(*parts))
     if not len(symbols):
-        return n_words, spans, items
+        return
     gap = np.ones(len(symbols), bool)
     gap[1:] = (np.diff(document) != 0) | (np.diff(word) != 1)
     shift = np.arange(len(symbols)) + np.cumsum(gap)  # a zero before every run
@@ -175,6 +157,33 @@ def _searched(batch: pa.RecordBatch, phrases: Phrases) -> tuple[np.ndarray, list
         pairs = np.unique(np.stack([document[at], which]), axis=1)
         for i, phrase in zip(*pairs):
             items[i] += phrases.items[phrase]
+
+
+def _searched(batch: pa.RecordBatch, phrases: Phrases) -> tuple[np.ndarray, list, list]:
+    """For each document its number of words, the ranges of hit words with their bytes, and the items found."""
+    n = batch.num_rows
+    n_words = np.zeros(n, np.int64)
+    spans, items = [[] for _ in range(n)], [[] for _ in range(n)]
+    parts, held = [], 0
+    least = int(phrases.lengths.min(initial=1))
+    for texts in slices(batch.column("text"), lower=True):
+        starts, ends, firsts = texts.words(NOT_ALNUM)
+        n_words[texts.first : texts.first + len(texts)] = np.diff(firsts)
+        if not len(phrases.vocabulary) or not len(starts):
+            continue
+        hashes = texts.hashes(starts, ends)
+        place = np.minimum(np.searchsorted(phrases.vocabulary, hashes), len(phrases.vocabulary) - 1)
+        symbols = np.where(phrases.vocabulary[place] == hashes, place + 1, 0)
+        kept = np.flatnonzero(_runs_of_known(symbols, firsts, least))
+        document = np.searchsorted(firsts, kept, "right") - 1
+        base = texts.offsets[document]
+        parts.append((symbols[kept], document + texts.first, kept - firsts[document], starts[kept] - base, ends[kept] - base))
+        held += len(kept)
+        if held >= _SHARD_WORDS:
+            _search_shard(parts, phrases, spans, items)
+            parts, held = [], 0
+    if parts:
+        _search_shard(parts, phrases, spans, items)
     return n_words, spans, [[phrases.ids[k] for k in sorted(set(x))] for x in items]
 
 
