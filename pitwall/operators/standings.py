@@ -55,11 +55,24 @@ def affected_seasons(race_results: DataFrame, file_date: str) -> DataFrame:
             .select("race_year").distinct())
 
 
-def refresh_seasons(race_results: DataFrame, file_date: str, entity: str) -> DataFrame:
-    """Standings of the seasons a delivery touched, from all their rows.
+def delivery_seasons(races: DataFrame, results: DataFrame, file_date: str) -> DataFrame:
+    """Seasons whose standings a delivery may change, from the raw tables.
 
-    The touched seasons stay a DataFrame and drive a left semi join, so no
-    list of seasons passes through the driver.
+    These are all seasons that any snapshot up to the delivery gave to a race
+    it carries: a corrected race can move to another season, and the one it
+    left changes too. Nothing stored is needed, so a load that stopped half
+    way finds the same seasons when it runs again.
     """
-    seasons = affected_seasons(race_results, file_date)
-    return wins_standings(race_results.join(seasons, "race_year", "left_semi"), entity)
+    carried = results.filter(F.col("file_date") == F.lit(file_date)).select("raceId")
+    return (races.filter(F.col("file_date") <= F.lit(file_date)).join(carried, "raceId", "left_semi")
+            .select(F.col("year").alias("season")).distinct())
+
+
+def refresh_seasons(race_results: DataFrame, seasons: DataFrame, entity: str) -> DataFrame:
+    """Standings of the given seasons (column ``season``), from all their rows.
+
+    A null season is a season like any other. The seasons stay a DataFrame and
+    drive a left semi join, so no list of them passes through the driver.
+    """
+    same = race_results["race_year"].eqNullSafe(seasons["season"])
+    return wins_standings(race_results.join(seasons, same, "left_semi"), entity)

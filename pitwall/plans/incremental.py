@@ -33,7 +33,7 @@ from pitwall.functions.columns import audit_clock
 from pitwall.operators.conform import conform_batch
 from pitwall.operators.dominance import score_finishes
 from pitwall.operators.enrich import RACE_RESULT_COLUMNS, join_enriched
-from pitwall.operators.standings import CONSTRUCTOR, DRIVER, refresh_seasons
+from pitwall.operators.standings import CONSTRUCTOR, DRIVER, delivery_seasons, refresh_seasons
 from pitwall.plans.layout import Layout
 from pitwall.sinks.catalog import create_layer_database, register_partitioned_path
 from pitwall.sinks.writers import overwrite_partitions_path, write_path
@@ -162,10 +162,11 @@ def write_race_results(batch_rows: DataFrame, layout: Layout) -> Stored:
     return Stored(path, batch_rows.schema)
 
 
-def refresh_standings(spark: SparkSession, race_results: DataFrame, file_date: str,
+def refresh_standings(raw: DeliveryTables, race_results: DataFrame, file_date: str,
                       entity: str, layout: Layout) -> Stored:
     """Recompute the seasons D touched and replace only those season partitions."""
-    df = refresh_seasons(race_results, file_date, entity)
+    seasons = delivery_seasons(raw.read("races"), raw.read("results"), file_date)
+    df = refresh_seasons(race_results, seasons, entity)
     path = layout.presentation_path(STANDINGS[entity])
     overwrite_partitions_path(df, path, ["race_year"], layout.fmt)
     return Stored(path, df.schema)
@@ -218,10 +219,10 @@ def incremental_load(raw: DeliveryTables, file_date: str, data_source: str, layo
             stored[step] = write_race_results(rows, layout)
         elif step == "refresh_driver_standings_seasons":
             results = stored_or_read(spark, layout, RACE_RESULTS, stored)
-            stored[step] = refresh_standings(spark, results, file_date, DRIVER, layout)
+            stored[step] = refresh_standings(raw, results, file_date, DRIVER, layout)
         elif step == "refresh_constructor_standings_seasons":
             results = stored_or_read(spark, layout, RACE_RESULTS, stored)
-            stored[step] = refresh_standings(spark, results, file_date, CONSTRUCTOR, layout)
+            stored[step] = refresh_standings(raw, results, file_date, CONSTRUCTOR, layout)
         elif step == "calculated_race_results":
             stored[step] = rebuild_scored(spark, layout, file_date)
         if step == stop_after:

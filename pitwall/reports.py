@@ -35,6 +35,7 @@ from pitwall.operators.standings import (
     DRIVER,
     affected_seasons as _affected_seasons,
     dense_standings,
+    delivery_seasons,
     refresh_seasons,
     wins_standings,
 )
@@ -43,7 +44,7 @@ from pitwall.plans.layout import Layout
 from pitwall.session import run_folder
 from pitwall.sinks.catalog import describe_table, temp_view
 from pitwall.sinks.writers import overwrite_partitions_path, write_path
-from pitwall.sources.deliveries import DeliveryTables
+from pitwall.sources.deliveries import DeliveryTables, collect_delivery_dates
 
 # Data-source label stored in the lineage columns of the registered loads.
 DATA_SOURCE = "raw-deliveries"
@@ -419,11 +420,8 @@ def _fact_load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Apply every delivery's rows of one fact table in date order; stored state."""
     tables = _tables(spark, folder)
     layout = Layout.under(run_folder(spark, f"load-{name}"))
-    last = latest_result_delivery(tables)
     where = None
-    for file_date in _inc.delivery_dates(tables):
-        if file_date > last:
-            break
+    for file_date in collect_delivery_dates(tables.read(name)):
         where = _inc.load_fact_batch(tables, name, file_date, DATA_SOURCE, layout,
                                      register=False)
     return _inc.read_stored(spark, layout, where)
@@ -522,7 +520,8 @@ def _refresh(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     schema = None
     for file_date in _inc.delivery_dates(tables):
         state = all_rows.filter(F.col("file_date") <= F.lit(file_date))
-        df = refresh_seasons(latest_per_race(state), file_date, entity)
+        seasons = delivery_seasons(tables.read("races"), tables.read("results"), file_date)
+        df = refresh_seasons(latest_per_race(state), seasons, entity)
         overwrite_partitions_path(df, path, ["race_year"])
         schema = df.schema
     return _inc.read_stored(spark, layout, _inc.Stored(path, schema))
@@ -542,8 +541,7 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the latest delivery after the earlier ones; stored rows per dataset."""
     tables = _tables(spark, folder)
     layout = Layout.under(run_folder(spark, "incremental"))
-    return _inc.replay_all_batches(tables, DATA_SOURCE, layout,
-                                   up_to=latest_result_delivery(tables))
+    return _inc.replay_all_batches(tables, DATA_SOURCE, layout)
 
 
 def replay_all_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,9 +27,14 @@ _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 def _spread(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
-    """Cluster rows by the partition columns so each folder gets few files."""
+    """Cluster rows by the partition columns so each folder gets few files.
+
+    The number of tasks is the session's; left to itself, adaptive execution
+    would merge small folders into a single writing task.
+    """
     if partition_by:
-        return df.repartition(*partition_by)
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(tasks, *partition_by)
     return df
 
 

@@ -4,7 +4,10 @@ Raw deliveries land as one folder per delivery date. A Structured Streaming
 file source picks new files up; every micro-batch is applied with
 ``foreachBatch``:
 
-* the deliveries in the micro-batch are joined to their own dimension
+* a micro-batch only tells which deliveries have new files; each of these is
+  read again in full from where it landed, so a delivery in several files is
+  never applied in part only;
+* the deliveries are joined to their own dimension
   snapshots (a stream-static join done as a batch join per micro-batch);
 * for each race, only the latest delivery wins, both within the micro-batch
   and against what the sink already holds, so applying a micro-batch twice
@@ -21,6 +24,7 @@ the sink is overwritten, since a query must not overwrite what it reads.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +41,7 @@ from pitwall.operators.conform import (
     result_facts,
 )
 from pitwall.operators.enrich import RACE_RESULT_COLUMNS, join_enriched
-from pitwall.operators.standings import DRIVER, wins_standings
+from pitwall.operators.standings import DRIVER, delivery_seasons, refresh_seasons
 from pitwall.sinks.writers import overwrite_partitions_path
 from pitwall.sources.deliveries import DeliveryTables
 from pitwall.sources.schemas import raw_schema
@@ -49,8 +53,7 @@ def land_deliveries(raw: DeliveryTables, name: str, landing: str) -> str:
     This is the landing layout the stream reads; new deliveries are new
     folders. Rows are written as they are.
     """
-    (raw.read(name).repartition("file_date").write.mode("overwrite")
-     .partitionBy("file_date").parquet(landing))
+    raw.read(name).write.mode("overwrite").partitionBy("file_date").parquet(landing)
     return landing
 
 
@@ -63,6 +66,13 @@ def read_delivery_stream(spark: SparkSession, name: str, landing: str,
     return reader.parquet(landing)
 
 
+def _changed_deliveries(batch: DataFrame, name: str, landing: str) -> Iterator[tuple[str, DataFrame]]:
+    """Each delivery with files in the micro-batch, in date order, with all its landed rows."""
+    landed = batch.sparkSession.read.schema(raw_schema(name, with_delivery=True)).parquet(landing)
+    for (file_date,) in sorted(batch.select("file_date").where("file_date is not null").distinct().collect()):
+        yield file_date, landed.filter(F.col("file_date") == F.lit(file_date))
+
+
 def _read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """The sink as stored, or None before its first micro-batch."""
     try:
@@ -110,13 +120,13 @@ def apply_result_batch(batch: DataFrame, raw: DeliveryTables, sink: str,
     return fresh
 
 
-def refresh_streamed_standings(spark: SparkSession, race_results: str, touched: DataFrame,
-                               sink: str, entity: str = DRIVER) -> None:
-    """Recompute the standings of the seasons a micro-batch touched."""
-    stored = spark.read.schema(touched.schema).parquet(race_results)
-    seasons = touched.select("race_year").distinct().checkpoint()
-    standings = wins_standings(stored.join(seasons, "race_year", "left_semi"), entity)
-    overwrite_partitions_path(standings, sink, ["race_year"])
+def refresh_streamed_standings(raw: DeliveryTables, landed: DataFrame, race_results: str,
+                               schema: StructType, file_date: str, sink: str,
+                               entity: str = DRIVER) -> None:
+    """Recompute the standings of the seasons a delivery touched."""
+    stored = raw.spark.read.schema(schema).parquet(race_results)
+    seasons = delivery_seasons(raw.read("races"), landed, file_date)
+    overwrite_partitions_path(refresh_seasons(stored, seasons, entity), sink, ["race_year"])
 
 
 def stream_results(spark: SparkSession, raw: DeliveryTables, landing: str, sink: str,
@@ -130,11 +140,11 @@ def stream_results(spark: SparkSession, raw: DeliveryTables, landing: str, sink:
     stamp = audit_clock(clock or _dt.datetime.now(_dt.timezone.utc))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        for (file_date,) in sorted(batch.select("file_date").distinct().collect()):
-            one = batch.filter(F.col("file_date") == F.lit(file_date))
+        for file_date, one in _changed_deliveries(batch, "results", landing):
             written = apply_result_batch(one, raw, sink, stamp)
             if standings_sink is not None:
-                refresh_streamed_standings(spark, sink, written, standings_sink)
+                refresh_streamed_standings(raw, one, sink, written.schema, file_date,
+                                           standings_sink)
 
     query = (read_delivery_stream(spark, "results", landing, files_per_batch)
              .writeStream.foreachBatch(apply)
@@ -161,9 +171,8 @@ def stream_lap_times(spark: SparkSession, landing: str, sink: str, checkpoint: s
     stamp = audit_clock(clock or _dt.datetime.now(_dt.timezone.utc))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        for (file_date,) in sorted(batch.select("file_date").distinct().collect()):
-            apply_lap_batch(batch.filter(F.col("file_date") == F.lit(file_date)), sink,
-                            data_source, stamp)
+        for _, one in _changed_deliveries(batch, "lap_times", landing):
+            apply_lap_batch(one, sink, data_source, stamp)
 
     query = (read_delivery_stream(spark, "lap_times", landing, files_per_batch)
              .writeStream.foreachBatch(apply)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import stats
 from pitwall.operators.enrich import RACE_RESULT_COLUMNS, race_results_current
+from pitwall.operators.standings import DRIVER, delivery_seasons, refresh_seasons, wins_standings
 from pitwall.sources.deliveries import DeliveryTables, current_rows
 from pitwall.streaming.deliveries import land_deliveries, stream_lap_times, stream_results
 
@@ -47,6 +48,33 @@ def test_streamed_lap_times_keep_latest_delivery(spark, golden, tmp_path):
     assert got.filter(F.col("data_source") != "test").count() == 0
 
 
+def test_delivery_in_several_files_is_applied_whole(spark, golden, tmp_path):
+    """One file a micro-batch, with a race's rows spread over the files of its delivery."""
+    landing = str(tmp_path / "parts")
+    rows = golden.read("results").repartition(4, "driverId")
+    rows.write.partitionBy("file_date").parquet(landing)
+    sink, standings = str(tmp_path / "sink"), str(tmp_path / "standings")
+    stream_results(spark, golden, landing, sink, str(tmp_path / "progress"),
+                   standings_sink=standings, files_per_batch=1)
+    expected = race_results_current(golden)
+    assert _content(spark.read.parquet(sink).select(*RACE_RESULT_COLUMNS)) == _content(expected)
+    columns = ["race_year", "driver_name", "team", "total_points", "wins", "rank"]
+    assert (_content(spark.read.parquet(standings).select(*columns))
+            == _content(wins_standings(expected, DRIVER).select(*columns)))
+
+
+def test_season_that_a_race_left_is_refreshed(spark):
+    """Made-up races: number 1 moves from 2020 to no season at all, number 2 is not delivered again."""
+    races = spark.createDataFrame([(1, 2020, "a"), (2, 2019, "a"), (1, None, "b"), (2, 2019, "b")],
+                                  "raceId long, year int, file_date string")
+    results = spark.createDataFrame([(1, "a"), (2, "a"), (1, "b")], "raceId long, file_date string")
+    seasons = delivery_seasons(races, results, "b")
+    assert {r.season for r in seasons.collect()} == {2020, None}
+    state = spark.createDataFrame([(None, "x", "n", "t", 5.0, 1), (2020, "y", "n", "t", 3.0, 2), (2019, "z", "n", "t", 1.0, 3)],
+                                  "race_year int, driver_name string, driver_nationality string, team string, points double, position int")
+    assert {r.driver_name for r in refresh_seasons(state, seasons, DRIVER).collect()} == {"x", "y"}
+
+
 def test_lap_time_percentiles_within_rank_error(spark, sf001):
     tables = DeliveryTables(spark, sf001)
     approx = stats.lap_time_percentiles(tables)
