@@ -11,8 +11,10 @@
    two similar documents then share a rare shingle or a pair. Most documents have
    more unshared shingles than a similar pair may have, and so are not indexed at all.
 4. Within an entry of the index, everyone is first compared with one pivot. Components
-   of the links found are then merged, and what is still apart is compared pairwise.
-   A large group of copies thus costs about one comparison a member and entry.
+   of the links found are then merged, which settles a large group of copies at about
+   one comparison a member and entry. Of the pairs that are still apart, only those
+   go on whose differences can be few enough: the shingles that each set has alone
+   and the bits in which the parity sketches of the others differ are a lower bound.
 """
 
 from __future__ import annotations
@@ -68,8 +70,16 @@ def _prefix_entries(tokens: np.ndarray, power: np.ndarray, size: int, similar: t
     return np.unique(np.concatenate(entries))
 
 
+def _parity(tokens: np.ndarray) -> int:
+    """64 bits that tell which of as many buckets hold an odd number of the tokens.
+
+    Two sets differ in at least as many tokens as their sketches differ in bits.
+    """
+    return int(np.bitwise_xor.reduce(np.uint64(1) << (mix(tokens) & np.uint64(63)), initial=np.uint64(0)).view(np.int64))
+
+
 def _sets(docs: DataFrame, n: int, similar: tuple[int, int]) -> DataFrame:
-    """One row per document: size and key of its set; its shared shingles and index entries, if it has any."""
+    """One row per document: size and key of its set; its shared shingles, their sketch and the index entries, if it has any."""
     parts = exchange.partitions(docs.sparkSession)
 
     def shingle(batches):
@@ -135,19 +145,20 @@ def _sets(docs: DataFrame, n: int, similar: tuple[int, int]) -> DataFrame:
         sizes, keys = x["size"][one], x["key"][one]
         first, end = np.searchsorted(doc, ids), np.searchsorted(doc, ids, "right")
         for some in np.array_split(np.arange(len(ids)), 1 + len(ids) // 2000):
-            tokens, entries = [], []
+            tokens, entries, sketches = [], [], []
             for i in some:
                 own = slice(first[i], end[i])
                 entry = _prefix_entries(token[own], power[own], int(sizes[i]), similar)
                 entries.append(entry.view(np.int64))
                 tokens.append(token[own].view(np.int64) if len(entry) else None)
+                sketches.append(_parity(token[own]) if len(entry) else None)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[some]), pa.array(sizes[some]), pa.array(keys[some]), pa.array(tokens, pa.list_(pa.int64())), pa.array(entries, pa.list_(pa.int64()))],
-                ["doc_id", "size", "key", "tokens", "entries"])
+                [pa.array(ids[some]), pa.array(sizes[some]), pa.array(keys[some]), pa.array(tokens, pa.list_(pa.int64())), pa.array(entries, pa.list_(pa.int64())), pa.array(sketches, pa.int64())],
+                ["doc_id", "size", "key", "tokens", "entries", "sketch"])
 
     sent = exchange.exchanged(docs.mapInArrow(shingle, exchange.schema("token", "doc", "id", "size", "key")))
     counted = sent.mapInArrow(count, exchange.schema("token", "doc", "power", "id", "size", "key"))
-    return exchange.exchanged(counted).mapInArrow(index, "doc_id long, size long, key long, tokens array<bigint>, entries array<bigint>")
+    return exchange.exchanged(counted).mapInArrow(index, "doc_id long, size long, key long, tokens array<bigint>, entries array<bigint>, sketch long")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similar: tuple[int, int]) -> DataFrame:
@@ -188,11 +199,16 @@ def similar_groups(docs: DataFrame, words: int = 5, similar: tuple[int, int] = (
     label = members.join(merged, members.doc_id == merged.node, "left").select("entry", "doc_id", "size", "a", F.coalesce("component", "doc_id").alias("label"))
     hub = merged.select(F.col("node").alias("a"), F.col("component").alias("hub"))
     label = label.join(hub, "a", "left").withColumn("apart", F.col("label") != F.coalesce("hub", "a"))
-    left = label.where("apart").select("entry", F.col("doc_id").alias("a"), F.col("size").alias("a_size"), F.col("label").alias("a_label"))
-    rest = label.where("doc_id <> a").select("entry", F.col("doc_id").alias("b"), "size", "label", "apart")
+    traits = firsts.select("doc_id", "sketch", (F.col("size") - F.size("tokens")).alias("alone"))
+    unsettled = (label.where("doc_id <> a").join(label.where("apart").select("entry").distinct(), "entry", "left_semi")
+                 .join(traits, "doc_id").select("entry", "doc_id", "size", "label", "apart", "sketch", "alone"))
+    left = unsettled.where("apart").select("entry", *(F.col(x).alias(f"a_{x}") for x in ("doc_id", "size", "label", "sketch", "alone")))
+    differences = F.col("a_alone") + F.col("alone") + F.bit_count(F.col("a_sketch").bitwiseXOR(F.col("sketch")))
     # Of two that are both apart from the pivot, one order is enough.
-    more = (left.join(rest, "entry").where("a_label <> label and (not apart or a < b)").where(sizes_fit(F.col("a_size"), F.col("size")))
-            .select("a", "b").distinct())
+    more = (left.join(unsettled, "entry").where("a_label <> label and (not apart or a_doc_id < doc_id)")
+            .where(sizes_fit(F.col("a_size"), F.col("size")))
+            .where(differences * (den + num) <= (F.col("a_size") + F.col("size")) * (den - num))
+            .select(F.col("a_doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
     links = merged.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(_similar(more, firsts, similar))
     merged = components(links)
 
