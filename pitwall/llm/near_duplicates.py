@@ -10,9 +10,10 @@
    is extended by one shingle for each group, and pairs within a group are indexed:
    two similar documents then share a rare shingle or a pair. Most documents have
    more unshared shingles than a similar pair may have, and so are not indexed at all.
-4. Within an entry of the index, everyone is first compared with one pivot. Components
-   of the links found are then merged, which settles a large group of copies at about
-   one comparison a member and entry. Of the pairs that are still apart, only those
+4. Within an entry of the index, everyone is first compared with one pivot: a set with
+   few shingles of its own, as the source of edited copies has. Components of the links
+   found are then merged, which settles a large group of copies at about one comparison
+   a member and entry. Of the pairs that are still apart, only those
    go on whose differences can be few enough: the shingles that each set has alone
    and the bits in which the parity sketches of the others differ are a lower bound.
 """
@@ -187,19 +188,19 @@ def similar_groups(docs: DataFrame, words: int = 5, similar: tuple[int, int] = (
     sets = _sets(docs.select("doc_id", "text").where("doc_id is not null"), words, similar).checkpoint()
     classes = sets.where("size > 0").groupBy("key", "size").agg(F.min("doc_id").alias("first"))
     firsts = sets.where("size(entries) > 0").join(classes.select("first"), F.col("doc_id") == F.col("first"), "left_semi")
-    entries = firsts.select("doc_id", "size", F.explode("entries").alias("entry"))
+    alone = (F.col("size") - F.size("tokens")).alias("alone")
+    entries = firsts.select("doc_id", "size", alone, F.explode("entries").alias("entry"))
     # Pivots follow one order everywhere, so that most entries of a group agree on theirs.
-    pivots = entries.groupBy("entry").agg(F.min(F.struct(F.xxhash64("doc_id").alias("h"), F.col("doc_id").alias("a"), F.col("size").alias("a_size"))).alias("p"), F.count("*").alias("n"))
-    members = entries.join(pivots.where("n > 1").select("entry", "p.a", "p.a_size"), "entry").checkpoint()
+    pivots = entries.groupBy("entry").agg(F.min(F.struct("alone", F.xxhash64("doc_id").alias("h"), F.col("doc_id").alias("a"), F.col("size").alias("a_size"))).alias("p"), F.count("*").alias("n"))
+    members = entries.drop("alone").join(pivots.where("n > 1").select("entry", "p.a", "p.a_size"), "entry").checkpoint()
     sizes_fit = lambda a, b: (F.least(a, b) * den >= F.greatest(a, b) * num)
     pairs = members.where("doc_id <> a").where(sizes_fit(F.col("a_size"), F.col("size"))).select("a", F.col("doc_id").alias("b")).distinct()
-    links = _similar(pairs, firsts, similar).checkpoint()
-    merged = components(links)
+    merged = components(_similar(pairs, firsts, similar).checkpoint())
 
     label = members.join(merged, members.doc_id == merged.node, "left").select("entry", "doc_id", "size", "a", F.coalesce("component", "doc_id").alias("label"))
     hub = merged.select(F.col("node").alias("a"), F.col("component").alias("hub"))
     label = label.join(hub, "a", "left").withColumn("apart", F.col("label") != F.coalesce("hub", "a"))
-    traits = firsts.select("doc_id", "sketch", (F.col("size") - F.size("tokens")).alias("alone"))
+    traits = firsts.select("doc_id", "sketch", alone)
     unsettled = (label.where("doc_id <> a").join(label.where("apart").select("entry").distinct(), "entry", "left_semi")
                  .join(traits, "doc_id").select("entry", "doc_id", "size", "label", "apart", "sketch", "alone"))
     left = unsettled.where("apart").select("entry", *(F.col(x).alias(f"a_{x}") for x in ("doc_id", "size", "label", "sketch", "alone")))
@@ -209,8 +210,7 @@ def similar_groups(docs: DataFrame, words: int = 5, similar: tuple[int, int] = (
             .where(sizes_fit(F.col("a_size"), F.col("size")))
             .where(differences * (den + num) <= (F.col("a_size") + F.col("size")) * (den - num))
             .select(F.col("a_doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
-    links = merged.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(_similar(more, firsts, similar))
-    merged = components(links)
+    merged = components(merged.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(_similar(more, firsts, similar)))
 
     groups = classes.join(merged, F.col("first") == F.col("node"), "left").select("key", "size", F.coalesce("component", "first").alias("component"))
     return (sets.select("doc_id", "size", "key").join(groups, ["key", "size"], "left")
