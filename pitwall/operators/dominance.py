@@ -82,17 +82,25 @@ def rank_dominance(groups: DataFrame, rank_name: str) -> DataFrame:
             .orderBy(F.col("avg_points").desc()))
 
 
-def season_trend(scored: DataFrame, ranked: DataFrame, by: str, rank_name: str,
-                 top: int) -> DataFrame:
-    """Per-season figures of the names ranked at most ``top`` (ties included).
+def season_trend(scored: DataFrame, by: str, min_finishes: int, top: int) -> DataFrame:
+    """Per-season figures of the names ranked at most ``top`` over all seasons (ties included).
 
-    The chosen names drive a left semi join (null names never match), and
-    there is no per-season threshold.
+    A name needs ``min_finishes`` in total; single seasons have no threshold.
+    A null name takes its rank but is not shown. The finishes are read and
+    summed once: each name carries its seasons, at most one entry a year,
+    through the ranking.
     """
-    chosen = ranked.filter(F.col(rank_name) <= F.lit(top)).select(by)
-    return (scored.join(chosen, by, "left_semi")
-            .groupBy("race_year", by)
-            .agg(F.count(F.lit(1)).alias("total_races"),
-                 F.sum("calculated_points").cast("bigint").alias("total_points"),
-                 F.avg("calculated_points").alias("avg_points"))
+    seasons = scored.groupBy("race_year", by).agg(
+        F.count(F.lit(1)).alias("total_races"),
+        F.sum("calculated_points").cast("bigint").alias("total_points"))
+    names = (seasons.groupBy(by).agg(
+        F.sum("total_races").alias("finishes"),
+        (F.sum("total_points") / F.sum("total_races")).alias("avg_points"),
+        F.collect_list(F.struct("race_year", "total_races", "total_points")).alias("seasons"))
+        .filter(F.col("finishes") >= F.lit(min_finishes)))
+    chosen = (names.withColumn("overall_rank", F.rank().over(Window.orderBy(F.col("avg_points").desc())))
+              .filter((F.col("overall_rank") <= F.lit(top)) & F.col(by).isNotNull()))
+    return (chosen.select(by, F.inline("seasons"))
+            .select("race_year", by, "total_races", "total_points",
+                    (F.col("total_points") / F.col("total_races")).alias("avg_points"))
             .orderBy(F.col("race_year").asc(), F.col("avg_points").desc()))

@@ -78,8 +78,8 @@ def dominance_outputs(scored: DataFrame) -> dict[str, DataFrame]:
     temp_view(teams, "v_dominant_teams")
     out["ranked_dominant_drivers"] = drivers
     out["ranked_dominant_teams"] = teams
-    out["top_drivers_by_season"] = season_trend(scored, drivers, "driver_name", "driver_rank", 10)
-    out["top_teams_by_season"] = season_trend(scored, teams, "team_name", "team_rank", 5)
+    out["top_drivers_by_season"] = season_trend(scored, "driver_name", 50, 10)
+    out["top_teams_by_season"] = season_trend(scored, "team_name", 100, 5)
     return out
 
 

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pitwall.session import run_folder
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -19,15 +21,23 @@ class Layout:
     processed: str
     presentation: str
     fmt: str = "parquet"
-    raw_db: str = "f1_raw"
-    processed_db: str = "f1_processed"
-    presentation_db: str = "f1_presentation"
+    raw_db: str = "racing_raw"
+    processed_db: str = "racing_processed"
+    presentation_db: str = "racing_presentation"
 
     @classmethod
     def under(cls, root: str, **kwargs) -> "Layout":
         root = root.rstrip("/")
         return cls(processed=f"{root}/processed", presentation=f"{root}/presentation", **kwargs)
 
+    @classmethod
+    def for_run(cls, spark: SparkSession, label: str) -> "Layout":
+        """A new folder and databases of its own, so that no run redefines another's tables."""
+        root = run_folder(spark, label)
+        name = "racing_" + root.rsplit("/", 1)[-1].replace("-", "_")
+        return cls.under(root, raw_db=f"{name}_raw", processed_db=f"{name}_processed",
+                         presentation_db=f"{name}_presentation")
+
     def processed_path(self, name: str) -> str:
         return f"{self.processed}/{name}"
 

@@ -68,7 +68,7 @@ def _ingest(spark: SparkSession, folder: str, name: str) -> DataFrame:
     race. Races are stored by season and results by race.
     """
     tables = _tables(spark, folder)
-    layout = Layout.under(run_folder(spark, f"ingest-{name}"))
+    layout = Layout.for_run(spark, f"ingest-{name}")
     df = conform_full(_full.select_current(tables.read(name), name), name)
     part = PARTITION_COLUMN.get(name)
     path = layout.processed_path(name)
@@ -230,16 +230,12 @@ def ranked_dominant_teams(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_drivers_by_season(spark: SparkSession, folder: str) -> DataFrame:
     """Per-season figures of the ten best-ranked dominant drivers."""
-    scored = scored_finishes(_tables(spark, folder))
-    ranked = rank_dominance(dominance(scored, "driver_name", 50), "driver_rank")
-    return season_trend(scored, ranked, "driver_name", "driver_rank", 10)
+    return season_trend(scored_finishes(_tables(spark, folder)), "driver_name", 50, 10)
 
 
 def top_teams_by_season(spark: SparkSession, folder: str) -> DataFrame:
     """Per-season figures of the five best-ranked dominant teams."""
-    scored = scored_finishes(_tables(spark, folder))
-    ranked = rank_dominance(dominance(scored, "team_name", 100), "team_rank")
-    return season_trend(scored, ranked, "team_name", "team_rank", 5)
+    return season_trend(scored_finishes(_tables(spark, folder)), "team_name", 100, 5)
 
 
 def dominance_by_range(spark: SparkSession, folder: str, by: str = "driver_name",
@@ -389,19 +385,19 @@ def standings_after_each_race(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_refresh_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Full load to folders; ``(dataset, rows)`` for the eleven outputs."""
-    layout = Layout.under(run_folder(spark, "full-paths"))
+    layout = Layout.for_run(spark, "full-paths")
     return _full.full_refresh_paths(spark, _tables(spark, folder), layout)
 
 
 def full_refresh_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Full load to catalog tables with the analyses; twenty-two outputs."""
-    layout = Layout.under(run_folder(spark, "full-tables"))
+    layout = Layout.for_run(spark, "full-tables")
     return _full.full_refresh_tables(spark, _tables(spark, folder), layout)
 
 
 def describe_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Columns, format, partitioning and location of each processed table after a full load."""
-    layout = Layout.under(run_folder(spark, "describe"))
+    layout = Layout.for_run(spark, "describe")
     tables = _tables(spark, folder)
     _full.create_databases(spark, layout)
     _full.register_raw_tables(spark, tables, layout)
@@ -419,7 +415,7 @@ def describe_tables(spark: SparkSession, folder: str) -> DataFrame:
 def _fact_load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Apply every delivery's rows of one fact table in date order; stored state."""
     tables = _tables(spark, folder)
-    layout = Layout.under(run_folder(spark, f"load-{name}"))
+    layout = Layout.for_run(spark, f"load-{name}")
     where = None
     for file_date in collect_delivery_dates(tables.read(name)):
         where = _inc.load_fact_batch(tables, name, file_date, DATA_SOURCE, layout,
@@ -449,7 +445,7 @@ def load_qualifying_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def _snapshot(spark: SparkSession, folder: str, name: str) -> DataFrame:
     tables = _tables(spark, folder)
-    layout = Layout.under(run_folder(spark, f"snapshot-{name}"))
+    layout = Layout.for_run(spark, f"snapshot-{name}")
     where = _inc.snapshot_batch(tables, name, latest_result_delivery(tables), DATA_SOURCE,
                                 layout)
     return spark.table(layout.processed_table(name)).select(*where.schema.fieldNames())
@@ -478,7 +474,7 @@ def snapshot_races_batch(spark: SparkSession, folder: str) -> DataFrame:
 def race_results_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Presentation rows of the latest delivery, replacing its races in storage."""
     tables = _tables(spark, folder)
-    layout = Layout.under(run_folder(spark, "race-results-batch"))
+    layout = Layout.for_run(spark, "race-results-batch")
     where = _inc.write_race_results(batch_race_results(tables, latest_result_delivery(tables)),
                                     layout)
     return _inc.read_stored(spark, layout, where)
@@ -491,7 +487,7 @@ def race_results_current(spark: SparkSession, folder: str) -> DataFrame:
     write per delivery, as the incremental load does.
     """
     tables = _tables(spark, folder)
-    layout = Layout.under(run_folder(spark, "race-results"))
+    layout = Layout.for_run(spark, "race-results")
     stamp = audit_clock(_dt.datetime.now(_dt.timezone.utc))
     where = None
     for file_date in _inc.delivery_dates(tables):
@@ -514,7 +510,7 @@ def _refresh(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     all their rows and replace only their ``race_year`` partitions.
     """
     tables = _tables(spark, folder)
-    layout = Layout.under(run_folder(spark, f"refresh-{entity}"))
+    layout = Layout.for_run(spark, f"refresh-{entity}")
     all_rows = batch_race_results(tables)
     path = layout.presentation_path(_inc.STANDINGS[entity])
     schema = None
@@ -540,21 +536,21 @@ def refresh_constructor_standings_seasons(spark: SparkSession, folder: str) -> D
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the latest delivery after the earlier ones; stored rows per dataset."""
     tables = _tables(spark, folder)
-    layout = Layout.under(run_folder(spark, "incremental"))
+    layout = Layout.for_run(spark, "incremental")
     return _inc.replay_all_batches(tables, DATA_SOURCE, layout)
 
 
 def replay_all_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild both layers from empty, one pass per delivery in date order."""
     tables = _tables(spark, folder)
-    layout = Layout.under(run_folder(spark, "replay"))
+    layout = Layout.for_run(spark, "replay")
     return _inc.replay_all_batches(tables, DATA_SOURCE, layout)
 
 
 def resume_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Run the latest delivery again after a run that stopped after its fact loads."""
     tables = _tables(spark, folder)
-    layout = Layout.under(run_folder(spark, "resume"))
+    layout = Layout.for_run(spark, "resume")
     dates = _inc.delivery_dates(tables)
     last = dates[-1]
     for file_date in dates[:-1]:

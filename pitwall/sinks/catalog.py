@@ -27,9 +27,13 @@ def create_layer_database(spark: SparkSession, name: str, location: str | None =
 def reset_layer_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Drop a database with its table definitions and create it again.
 
-    Tables written by this library are external, so dropping them removes
-    only their definitions, never their files.
+    Only definitions go: dropping a managed table would delete its files, so a
+    database that holds one is left as it is and an error names the table.
     """
+    if spark.catalog.databaseExists(name):
+        managed = [t.name for t in spark.catalog.listTables(name) if t.tableType == "MANAGED"]
+        if managed:
+            raise ValueError(f"{name} holds managed tables, whose files would be lost: {managed}")
     spark.sql(f"DROP DATABASE IF EXISTS {_quote(name)} CASCADE")
     create_layer_database(spark, name, location)
 

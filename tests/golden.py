@@ -41,10 +41,19 @@ RESULTS = [
     ("2021-04-18", 4, 2, 2, 1, 10.0), ("2021-04-18", 4, 1, 1, 3, 4.0),
 ]
 
+# A later, equally made-up delivery: race 4 again, now with driver 2 disqualified and in
+# another season, and team 2 under a new name.
+CORRECTION = "2021-05-02"
+CORRECTED_RESULTS = [(CORRECTION, 4, 1, 1, 1, 10.0), (CORRECTION, 4, 2, 2, None, 0.0)]
+CORRECTED_ROWS = {
+    "constructors": {2: (2, "blue", "Azure", "Made-up", "u")},
+    "races": {4: (4, 2022, 1, 2, "Second Grand Prix", _dt.date(2022, 4, 17), "15:00:00", "u")},
+}
 
-def result_rows():
+
+def result_rows(results=RESULTS):
     rows = []
-    for i, (fd, race, driver, team, pos, pts) in enumerate(RESULTS, start=1):
+    for i, (fd, race, driver, team, pos, pts) in enumerate(results, start=1):
         text = "R" if pos is None else str(pos)
         order = 20 if pos is None else pos
         rows.append((i, race, driver, team, driver, 1, pos, text, order, pts, 50, "\\N",
@@ -52,24 +61,27 @@ def result_rows():
     return rows
 
 
-def write_golden(spark: SparkSession, folder: str) -> str:
-    """Write the raw delivery tables as ``<folder>/<dataset>.parquet``."""
+def write_golden(spark: SparkSession, folder: str, corrected: bool = False) -> str:
+    """Write the raw delivery tables as ``<folder>/<dataset>.parquet``, on request with the correction."""
+    results = result_rows(RESULTS + CORRECTED_RESULTS if corrected else RESULTS)
     dims = {"circuits": CIRCUITS, "constructors": CONSTRUCTORS, "drivers": DRIVERS,
             "races": RACES}
     for name, rows in dims.items():
         every = [r + (fd,) for fd in DELIVERIES for r in rows]
+        if corrected:
+            every += [CORRECTED_ROWS.get(name, {}).get(r[0], r) + (CORRECTION,) for r in rows]
         spark.createDataFrame(every, raw_schema(name, with_delivery=True)) \
             .write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
-    spark.createDataFrame(result_rows(), raw_schema("results", with_delivery=True)) \
+    spark.createDataFrame(results, raw_schema("results", with_delivery=True)) \
         .write.mode("overwrite").parquet(f"{folder}/results.parquet")
-    laps = [(r[1], r[2], 1, r[6] or 20, "1:30.000", 90000, r[18]) for r in result_rows()]
+    laps = [(r[1], r[2], 1, r[6] or 20, "1:30.000", 90000, r[18]) for r in results]
     spark.createDataFrame(laps, raw_schema("lap_times", with_delivery=True)) \
         .write.mode("overwrite").parquet(f"{folder}/lap_times.parquet")
-    stops = [(r[1], r[2], "1", 10, "14:00:00", "22.5", 22500, r[18]) for r in result_rows()]
+    stops = [(r[1], r[2], "1", 10, "14:00:00", "22.5", 22500, r[18]) for r in results]
     spark.createDataFrame(stops, raw_schema("pit_stops", with_delivery=True)) \
         .write.mode("overwrite").parquet(f"{folder}/pit_stops.parquet")
     quali = [(r[0], r[1], r[2], r[3], r[4], r[6], "1:20.500", "\\N", "", r[18])
-             for r in result_rows()]
+             for r in results]
     spark.createDataFrame(quali, raw_schema("qualifying", with_delivery=True)) \
         .write.mode("overwrite").parquet(f"{folder}/qualifying.parquet")
     return folder

@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall import reports
-from pitwall.operators.dominance import dominance, rank_dominance, scored_finishes
+from pitwall.operators.dominance import dominance, rank_dominance, scored_finishes, season_trend
 from pitwall.operators.enrich import enriched_results, race_report
 from pitwall.operators.standings import CONSTRUCTOR, DRIVER, dense_standings, wins_standings
 from pitwall.operators.enrich import race_results_current
 from pitwall.sources.deliveries import DeliveryTables
 
-from golden import write_golden
+from golden import CORRECTION, write_golden
 
 
 @pytest.fixture(scope="module")
@@ -85,3 +85,29 @@ def test_race_winners_and_career(spark, golden):
     career = {r.driver_id: r for r in reports.driver_career_summary(spark, golden.folder).collect()}
     assert (career[1].starts, career[1].wins, career[1].podiums) == (4, 2, 3)
     assert career[1].first_season == 2020 and career[1].last_season == 2021
+
+
+def test_season_trend_of_the_best_names(golden):
+    trend = season_trend(scored_finishes(golden), "driver_name", 2, 2).collect()
+    assert [(r.race_year, r.driver_name, r.total_races, r.total_points, r.avg_points) for r in trend] == [
+        (2020, "Ann Ash", 2, 20, 10.0), (2020, "Bo Birch", 2, 17, 8.5),
+        (2021, "Bo Birch", 2, 19, 9.5), (2021, "Ann Ash", 2, 18, 9.0)]
+
+
+def test_a_later_delivery_replaces_the_race(spark, tmp_path):
+    folder = write_golden(spark, str(tmp_path / "corrected"), corrected=True)
+    loaded = reports.load_results_batch(spark, folder).filter("race_id = 4")
+    assert sorted((r.driver_id, r.position, r.points, r.file_date) for r in loaded.collect()) == [
+        (1, 1, 10.0, CORRECTION), (2, None, 0.0, CORRECTION)]
+
+    # Race 4 left 2021, and only its own delivery knows the team's new name.
+    drivers = [(2021, "Ann Ash", "Red", 10.0, 1, 1), (2021, "Bo Birch", "Blue", 6.0, 0, 2),
+               (2022, "Ann Ash", "Red", 10.0, 1, 1), (2022, "Bo Birch", "Azure", 0.0, 0, 2)]
+    teams = [(2021, "Blue", 6.0, 0, 2), (2021, "Red", 10.0, 1, 1),
+             (2022, "Azure", 0.0, 0, 2), (2022, "Red", 10.0, 1, 1)]
+    for job in (reports.driver_standings_wins, reports.refresh_driver_standings_seasons):
+        rows = job(spark, folder).filter("race_year > 2020")
+        assert _rows(rows, "race_year", "driver_name", "team", "total_points", "wins", "rank") == drivers
+    for job in (reports.constructor_standings_wins, reports.refresh_constructor_standings_seasons):
+        rows = job(spark, folder).filter("race_year > 2020")
+        assert _rows(rows, "race_year", "team", "total_points", "wins", "rank") == teams

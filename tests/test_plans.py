@@ -39,3 +39,9 @@ def test_current_rows_prune_columns_on_the_key_side(spark, sf001, capsys):
     plan = _plan(DeliveryTables(spark, sf001).current("lap_times").select("raceId", "lap"),
                  capsys)
     assert "ReadSchema: struct<raceId:bigint,file_date:string>" in plan
+
+
+def test_season_trend_scans_the_finishes_once(spark, sf001, capsys):
+    trend, ranking = (_plan(getattr(reports, name)(spark, sf001), capsys).count("ReadSchema")
+                      for name in ("top_drivers_by_season", "dominant_drivers_all_time"))
+    assert trend == ranking

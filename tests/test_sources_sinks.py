@@ -5,7 +5,10 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
 from pitwall.operators.conform import conform_batch, conform_full
+from pitwall.sinks.catalog import create_layer_database, reset_layer_database
 from pitwall.sinks.writers import (
     overwrite_partitions_path,
     overwrite_partitions_table,
@@ -99,3 +102,15 @@ def test_routed_writer_rejects_unknown_targets(spark, tmp_path):
     else:
         raise AssertionError("unknown target accepted")
     assert not (tmp_path / "q").exists()
+
+
+def test_reset_keeps_a_database_with_managed_tables(spark, tmp_path):
+    create_layer_database(spark, "reset_test")
+    spark.range(3).write.format("parquet").option("path", str(tmp_path / "t")).saveAsTable("reset_test.external")
+    reset_layer_database(spark, "reset_test")
+    assert not spark.catalog.tableExists("reset_test.external")
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 3
+    spark.range(3).write.saveAsTable("reset_test.managed")
+    with pytest.raises(ValueError, match="managed"):
+        reset_layer_database(spark, "reset_test")
+    assert spark.table("reset_test.managed").count() == 3
