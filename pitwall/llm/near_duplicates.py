@@ -13,9 +13,9 @@
 4. Within an entry of the index, everyone is first compared with one pivot: a set with
    few shingles of its own, as the source of edited copies has. Components of the links
    found are then merged, which settles a large group of copies at about one comparison
-   a member and entry. Of the pairs that are still apart, only those
-   go on whose differences can be few enough: the shingles that each set has alone
-   and the bits in which the parity sketches of the others differ are a lower bound.
+   a member and entry. Of the pairs that are still apart, only those go on whose
+   differences can be few enough: the shingles that each set has alone and the bits in
+   which the parity sketches of the others differ are a lower bound.
 """
 
 from __future__ import annotations
