@@ -100,10 +100,11 @@ def _sets(docs: DataFrame, n: int, similar: tuple[int, int]) -> DataFrame:
             tokens, sets = ({name: np.concatenate([x[i][name] for x in held]) for name in held[0][i]} for i in (0, 1))
             order = np.lexsort([sets["id"], sets["size"], sets["key"]])
             same = np.append(False, (np.diff(sets["key"][order]) == 0) & (np.diff(sets["size"][order]) == 0))
-            copies = np.sort(sets["id"][order[same]])  # of a set that this task sends already
-            if len(copies):
-                place = np.minimum(np.searchsorted(copies, tokens["doc"]), len(copies) - 1)
-                tokens = {name: x[copies[place] != tokens["doc"]] for name, x in tokens.items()}
+            sent, repeated = np.zeros((2, len(order)), bool)  # rows whose set, or whose document, this task sends already
+            sent[order] = same
+            repeated[order] = same & (np.diff(sets["id"][order], prepend=0) == 0)
+            tokens = {name: x[np.repeat(~sent, sets["size"])] for name, x in tokens.items()}
+            sets = {name: x[~repeated] for name, x in sets.items()}
             one = exchange.dealt(exchange.part_of(tokens["token"], parts), tokens | {"token": exchange.narrow(tokens["token"])})
             two = exchange.dealt(exchange.document_part(sets["id"], parts), sets)
             none = lambda rows, k: [pa.nulls(len(rows), pa.binary())] * k
@@ -142,17 +143,20 @@ def _sets(docs: DataFrame, n: int, similar: tuple[int, int]) -> DataFrame:
         x = exchange.gathered(batches, {"token": np.uint8, "doc": np.int64, "power": np.uint8, "id": np.int64, "size": np.int64, "key": np.int64})
         order = np.argsort(x["doc"], kind="stable")
         doc, token, power = x["doc"][order], exchange.widened(x["token"])[order], x["power"][order]
-        ids, one = np.unique(x["id"], return_index=True)
+        ids, one, rows = np.unique(x["id"], return_index=True, return_counts=True)
         sizes, keys = x["size"][one], x["key"][one]
         first, end = np.searchsorted(doc, ids), np.searchsorted(doc, ids, "right")
         for some in np.array_split(np.arange(len(ids)), 1 + len(ids) // 2000):
             tokens, entries, sketches = [], [], []
             for i in some:
-                own = slice(first[i], end[i])
-                entry = _prefix_entries(token[own], power[own], int(sizes[i]), similar)
+                own, powers = token[first[i] : end[i]], power[first[i] : end[i]]
+                if rows[i] > 1:  # several tasks had a row of this document
+                    own, at = np.unique(own, return_index=True)
+                    powers = powers[at]
+                entry = _prefix_entries(own, powers, int(sizes[i]), similar)
                 entries.append(entry.view(np.int64))
-                tokens.append(token[own].view(np.int64) if len(entry) else None)
-                sketches.append(_parity(token[own]) if len(entry) else None)
+                tokens.append(own.view(np.int64) if len(entry) else None)
+                sketches.append(_parity(own) if len(entry) else None)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[some]), pa.array(sizes[some]), pa.array(keys[some]), pa.array(tokens, pa.list_(pa.int64())), pa.array(entries, pa.list_(pa.int64())), pa.array(sketches, pa.int64())],
                 ["doc_id", "size", "key", "tokens", "entries", "sketch"])

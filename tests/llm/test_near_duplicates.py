@@ -57,6 +57,16 @@ def test_equals_brute_force(spark, monkeypatch, seed, n, similar, frequent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
 
 
+@pytest.mark.parametrize("tasks", [1, 5])
+def test_repeated_rows_count_once(spark, tasks):
+    """Made-up texts, each of whose rows stands there up to four times, in one task or in several."""
+    rows = invented(5)
+    repeated = [row for i in range(4) for row in rows if row[0] % 4 >= i]
+    got = similar_groups(spark.createDataFrame(repeated, "doc_id long, text string").coalesce(1).repartition(tasks), 3, (9, 10)).collect()
+    assert len(got) == len(rows)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(rows, 3, 9, 10)
+
+
 def test_similar_sets_share_an_entry(monkeypatch):
     """The index alone must bring every similar pair together, whatever is frequent."""
     pick = np.random.default_rng(7)
