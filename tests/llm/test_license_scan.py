@@ -1,6 +1,8 @@
 """Licences of a small made-up file tree, found by hand."""
 
-from pitwall.llm.license_scan import licensed_files
+import pytest
+
+from pitwall.llm.license_scan import file_notices, licensed_files
 
 PROSE = "some words of a text that states nothing\nand another line of it\n"
 
@@ -29,3 +31,49 @@ def test_root_licence_and_empty_table(spark):
     assert {(r.path, r.license, r.inherited_from) for r in licensed_files(files).collect()} == {
         ("LICENSE", "CC-BY-NC-4.0", None), ("x", "CC-BY-NC-4.0", ""), ("d/e/x", "CC-BY-NC-4.0", "")}
     assert licensed_files(files.limit(0)).count() == 0
+
+
+GNU = """{0} is free software{1} you can redistribute it and/or modify
+it under the terms of the GNU {2}General Public License as published by
+the Free Software Foundation{3} either version {4} of the License, or
+(at your option) any later version.
+"""
+BSD = """Copyright (c) 2020, Somebody
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.
+"""
+ENDORSE = """3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+@pytest.mark.parametrize("mark", ["", " * ", "# "])
+def test_wrapped_notices(spark, mark):
+    """Notices in their usual line breaks, between lines of made-up prose."""
+    notices = [
+        ("GPL-2.0", GNU.format("This program", ";", "", ";", "2")), ("GPL-3.0", GNU.format("This program", ":", "", ",", "3")),
+        ("GPL-3.0", GNU.format("Sometool", ":", "", ",", "3")), ("AGPL-3.0", GNU.format("This program", ":", "Affero ", ",", "3")),
+        ("LGPL-2.1", GNU.format("This library", ";", "Lesser ", ";", "2.1")), ("LGPL-3.0", GNU.format("This library", ":", "Lesser ", ",", "3")),
+        ("LGPL-2.0", GNU.format("This library", ";", "Library ", ";", "2")),
+        ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991"), ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE\n  Version 3, 19 November 2007"),
+        ("BSD-3-Clause", BSD.format(ENDORSE)), ("BSD-2-Clause", BSD.format("")), ("BSD-3-Clause", BSD.split("1. ")[0]),
+        ("MIT", "This tool reads tables and writes them again. Released under the MIT License. It was made for a small team of people."),
+        ("LicenseRef-all-rights-reserved", "Copyright 2020 Somebody. All rights\nreserved."), (None, "Rights of way are\nreserved for all who walk"),
+    ]
+    rows = [(i, "".join(mark + x + "\n" for x in (PROSE + text + "\n" + PROSE).split("\n"))) for i, (_, text) in enumerate(notices)]
+    rows += [(-1 - i, f"{PROSE}number {i}") for i in range(200)]
+    got = {r.row: r.license for r in file_notices(spark.createDataFrame(rows, "row int, text string")).collect()}
+    assert [got[i] for i in range(len(notices))] == [name for name, _ in notices]
+    assert not any(got[i] for i in got if i < 0)
