@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import string
 
 import numpy as np
@@ -36,6 +37,9 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         ids = lambda letters: [self.tokenizer.encode(x, add_special_tokens=False).ids for x in letters]
         self.ignores_case = ids(string.ascii_uppercase) == ids(string.ascii_lowercase)
+        # The tokenizer looks for these before it ignores case.
+        added = {x.content.encode().lower() for x in self.tokenizer.get_added_tokens_decoder().values()}
+        self.added = re.compile(b"|".join(re.escape(x) for x in sorted(added))) if added else None
         # Whether a full stop or comma after a letter is always encoded on its own.
         self.parts_stops = all(ids([x + y]) == [ids([x])[0] + ids([y])[0]] for x in string.ascii_letters for y in ".,")
         self._forget()
@@ -58,6 +62,15 @@ class WordTokenizer:
         self.known = known[order]
         self.first, self.count = np.concatenate([self.first, first])[order], np.concatenate([self.count, count])[order]
 
+    def _without_case(self, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> Texts:
+        """Lower-cased texts, in which words that hold an added token in any case stay as written."""
+        out = Texts(texts.data[: texts.offsets[-1]], texts.offsets, lower=True)
+        if self.added:
+            places = [x.start() for x in self.added.finditer(out.data.tobytes())]
+            for word in np.unique(np.searchsorted(starts, places, "right") - 1):
+                out.data[starts[word] : ends[word]] = texts.data[starts[word] : ends[word]]
+        return out
+
     def words(self, texts: Texts, part: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Words as from `Texts.words`, with the place of each one's ids in `self.ids` and their number.
 
@@ -73,7 +86,7 @@ class WordTokenizer:
             ends[second - 1] -= 1
             firsts = np.searchsorted(starts, texts.offsets)
         if self.ignores_case:
-            texts = Texts(texts.data[: texts.offsets[-1]], texts.offsets, lower=True)
+            texts = self._without_case(texts, starts, ends)
         hashes, one, which = np.unique(texts.hashes(starts, ends), return_index=True, return_inverse=True)
         new = np.ones(len(hashes), bool)
         if 0 < len(self.known) <= _MOST_WORDS:

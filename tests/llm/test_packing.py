@@ -17,7 +17,8 @@ def invented():
     pick = random.Random(3)
     word = lambda: pick.choice(["The", "naïve", "été", "don't", "a<|endoftext|>b", "x y", "　", "1234", "ΣΑΣ", "!!??", "İ", "́", "supercalifragilistic", "漢字"])
     rows = [(i, pick.choice([" ", "\n", "\t "]).join(word() for _ in range(pick.randint(0, 60)))) for i in range(150)]
-    return rows + [(200, None), (201, ""), (202, " "), (203, "ab" * 3000), (204, "word " * 1200), (None, "no id"), (205, "twice"), (205, "twice")]
+    return rows + [(200, None), (201, ""), (202, " "), (203, "ab" * 3000), (204, "word " * 1200), (None, "no id"), (205, "twice"), (205, "twice"),
+                   (206, "<|EndOfText|> A<|ENDOFTEXT|>B. <|endoftext|> <|StartOfText|>, <|endoftext|>")]
 
 
 def test_pieces_hold_the_tokenizers_ids(spark):
