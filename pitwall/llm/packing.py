@@ -51,35 +51,54 @@ def best_fit(lengths: np.ndarray, capacity: int, documents: int, attention: int,
 
     A sequence has three capacities: tokens, documents and attention cost (the sum of
     squared lengths). Of the sequences that can take a piece, it goes to the one whose
-    capacities then have the smallest weighted norm left. Open sequences are kept by
-    the tokens that they have left; of equal ones only the latest is a candidate, so a
-    choice never looks at more than `capacity` of them.
+    capacities then have the smallest weighted norm left. Open sequences are kept by what
+    they have left of each capacity that can bind or weighs; those with the same left are
+    alike, and a choice looks at every such state once. Where only tokens count, these
+    are at most `capacity`.
     """
     sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     full = np.array([capacity, documents, attention], float)
     scale = np.array(weights) / full**2
-    stacks: list[list[tuple[int, int, int]]] = [[] for _ in range(capacity + 1)]
-    top = np.full((capacity + 1, 2), -1.0)  # documents and attention left in each stack's latest
+    counts, squares = documents < capacity or weights[1] != 0, attention < capacity**2 or weights[2] != 0
+    left = np.full((3, len(lengths) + 1), -1.0)  # tokens, documents and attention left in each state
+    slots: dict[tuple[int, int, int], int] = {}
+    alike: list[list[int]] = []
+    unused: list[int] = []
     opened = 0
     for i in np.argsort(-lengths, kind="stable"):
         size = int(lengths[i])
-        cost = size * size
-        left = np.flatnonzero((top[size:, 0] >= 1) & (top[size:, 1] >= cost))
-        if len(left):
-            rest = scale[0] * left.astype(float) ** 2
-            if weights[1] or weights[2]:
-                rest += scale[1] * (top[left + size, 0] - 1) ** 2 + scale[2] * (top[left + size, 1] - cost) ** 2
-            room = int(left[np.argmin(rest)]) + size
-            own, docs_left, cost_left = stacks[room].pop()
-            top[room] = stacks[room][-1][1:] if stacks[room] else -1
+        one, cost = int(counts), size * size * squares
+        tokens, docs, costs = left[:, : len(alike)]
+        fits = tokens >= size
+        if counts:
+            fits &= docs >= one
+        if squares:
+            fits &= costs >= cost
+        fits = np.flatnonzero(fits)
+        if len(fits):
+            rest = scale[0] * (tokens[fits] - size) ** 2
+            if counts or squares:
+                rest += scale[1] * (docs[fits] - one) ** 2 + scale[2] * (costs[fits] - cost) ** 2
+            slot = int(fits[np.argmin(rest)])
+            state = tuple(int(x) for x in left[:, slot])
+            own = alike[slot].pop()
+            if not alike[slot]:
+                left[:, slot] = -1
+                del slots[state]
+                unused.append(slot)
         else:
-            room, own, docs_left, cost_left = capacity, opened, documents, attention
+            state, own = (capacity, documents, attention), opened
             opened += 1
-        sequence[i], offset[i] = own, capacity - room
-        state = own, docs_left - 1, cost_left - cost
-        if room > size:
-            stacks[room - size].append(state)
-            top[room - size] = state[1:]
+        sequence[i], offset[i] = own, capacity - state[0]
+        state = state[0] - size, state[1] - one, state[2] - cost
+        if min(state) > 0:
+            if state not in slots:
+                if not unused:
+                    unused.append(len(alike))
+                    alike.append([])
+                slots[state] = unused.pop()
+                left[:, slots[state]] = state
+            alike[slots[state]].append(own)
     return sequence, offset
 
 

@@ -54,5 +54,23 @@ def test_every_capacity_holds(documents, attention, weights):
         assert (np.cumsum(own[order]) - own[order] == np.sort(offset[sequence == one])).all()
 
 
+@pytest.mark.parametrize("documents,attention,weights", [(100, 10**4, (1, 0, 0)), (3, 10**4, (1, 0, 0)), (50, 4000, (1, 1, 1)), (4, 6000, (0.5, 2, 1))])
+def test_every_piece_goes_where_it_fits_best(documents, attention, weights):
+    """Each choice against all open sequences, one by one."""
+    lengths = np.random.default_rng(2).integers(1, 60, 1500)
+    sequence, _ = best_fit(lengths, 100, documents, attention, weights)
+    full = np.array([100, documents, attention])
+    left = np.zeros((0, 3))
+    for i in np.argsort(-lengths, kind="stable"):
+        after = left - [1.0 * lengths[i], 1, lengths[i] ** 2]
+        norms = np.where((after >= 0).all(1), ((after / full) ** 2) @ weights, np.inf)
+        if np.isfinite(norms).any():
+            assert np.isclose(norms[sequence[i]], norms.min(), atol=1e-12)
+        else:
+            assert sequence[i] == len(left)
+            left = np.vstack([left, full])
+        left[sequence[i]] -= [lengths[i], 1, lengths[i] ** 2]
+
+
 def test_empty_table(spark):
     assert pack(token_pieces(spark.createDataFrame([], "doc_id long, text string")), 1).count() == 0
