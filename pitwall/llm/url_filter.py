@@ -1,13 +1,14 @@
 """Allows or blocks URLs: by rules where one fits, else by what their characters resemble.
 
 URLs that rules decide train two character models, one of allowed and one of blocked
-URLs. A model predicts each character from the longest context it has seen (three to
-five characters), shorter contexts smoothing longer ones. A URL without a rule gets
+URLs. A model predicts each character from the longest context it has seen (up to five
+characters), shorter contexts smoothing longer ones. A URL without a rule gets
 the verdict of the model that finds it likelier: the mean log-likelihood difference per
 character, against a threshold calibrated on decided URLs that no model has seen.
 
-All counts are kept, partitioned by the last three characters of the context, so the
-models grow with the data and are never gathered in one place.
+All counts are kept. Those of contexts of three to five characters are partitioned by the
+last three, so the models grow with the data and are never gathered in one place. The
+alphabet bounds the counts of shorter contexts, which every task gets.
 """
 
 from __future__ import annotations
@@ -64,14 +65,23 @@ def _grams(texts) -> tuple[np.ndarray, np.ndarray]:
     return gram, np.diff(texts.offsets)
 
 
-def log_ratios(seen: np.ndarray, allowed: np.ndarray, blocked: np.ndarray, asked: np.ndarray) -> np.ndarray:
+def log_ratios(seen: np.ndarray, allowed: np.ndarray, blocked: np.ndarray, asked: np.ndarray, short: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None) -> np.ndarray:
     """log P(character | context, allowed) - log P(character | context, blocked) for each asked gram.
 
     `allowed` and `blocked` count each gram in `seen`. All grams with the same last
-    three context characters must be here.
+    three context characters must be here. `short` has the same three columns for all
+    grams of two context characters; without it, shorter contexts tell nothing.
     """
     chance = np.full((2, len(asked)), _BYTE)
-    for context in range(_SHORTEST, _CONTEXT + 1):
+    if short:
+        _refine(chance, *short, asked, range(_SHORTEST))
+    _refine(chance, seen, allowed, blocked, asked, range(_SHORTEST, _CONTEXT + 1))
+    return np.log(chance[0] / chance[1])
+
+
+def _refine(chance: np.ndarray, seen: np.ndarray, allowed: np.ndarray, blocked: np.ndarray, asked: np.ndarray, contexts: range) -> None:
+    """Updates the chances of the asked grams in both models by contexts of the given lengths, shortest first."""
+    for context in contexts:
         cut = np.uint64((1 << 8 * (context + 1)) - 1)
         whole, which = np.unique(seen & cut, return_inverse=True)
         before, which_before = np.unique((seen & cut) >> np.uint64(8), return_inverse=True)
@@ -84,7 +94,26 @@ def log_ratios(seen: np.ndarray, allowed: np.ndarray, blocked: np.ndarray, asked
             after = found(whole, which, asked & cut)
             total = found(before, which_before, (asked & cut) >> np.uint64(8))
             chance[one] = (after + _SMOOTHING * chance[one]) / (total + _SMOOTHING)
-    return np.log(chance[0] / chance[1])
+
+
+def _short_counts(urls: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every gram of two context characters in URLs that train, with its counts in allowed and blocked ones."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            trains = batch.column("trains").to_numpy()
+            for texts in slices(batch.column("url")):
+                gram, sizes = _grams(texts)
+                kind = np.repeat(trains[texts.first : texts.first + len(texts)], sizes)
+                keys, which = np.unique(gram & np.uint64((1 << 8 * _SHORTEST) - 1), return_inverse=True)
+                allowed = np.bincount(which, kind, len(keys)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys.astype(np.int64)), pa.array(allowed), pa.array(np.bincount(which, minlength=len(keys)) - allowed)], ["gram", "allowed", "blocked"])
+
+    found = (urls.where("trains is not null").select("url", "trains").mapInArrow(count, "gram long, allowed long, blocked long")
+             .groupBy("gram").agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked")).toArrow())
+    gram, allowed, blocked = (found.column(x).to_numpy() for x in ("gram", "allowed", "blocked"))
+    return gram.astype(np.uint64), allowed, blocked
 
 
 def url_scores(urls: DataFrame) -> DataFrame:
@@ -116,7 +145,7 @@ def url_scores(urls: DataFrame) -> DataFrame:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         x = exchange.gathered(batches, {name: np.int64 for name in ("allowed", "blocked", "bucket")} | {"gram": np.uint64, "asked": np.uint64})
         asked, which = np.unique(x["asked"], return_inverse=True)
-        ratio = log_ratios(x["gram"], x["allowed"], x["blocked"], asked)
+        ratio = log_ratios(x["gram"], x["allowed"], x["blocked"], asked, short.value)
         yield exchange.dealt(x["bucket"], {"gram": x["asked"], "ratio": ratio[which]})
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,6 +164,7 @@ def url_scores(urls: DataFrame) -> DataFrame:
     row = F.struct(*urls.columns)
     dealt = urls.select(F.pmod(F.xxhash64("url", F.monotonically_increasing_id()), F.lit(parts)).alias("part"), "url", "trains", row.alias("row")).checkpoint()
     kind = dealt.schema["row"].dataType.simpleString()
+    short = urls.sparkSession.sparkContext.broadcast(_short_counts(dealt))
     counted = exchange.exchanged(dealt.select("part", "url", "trains").mapInArrow(count, exchange.schema("gram", "allowed", "blocked", "asked", "bucket")))
     ratios = counted.mapInArrow(answer, exchange.schema("gram", "ratio"))
     both = dealt.drop("trains").unionByName(ratios, allowMissingColumns=True)

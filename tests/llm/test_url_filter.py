@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from pitwall.llm.url_filter import RULES, filter_urls, log_ratios
+from pitwall.llm.url_filter import RULES, filter_urls, log_ratios, url_scores
 
 
 def plain(url):
@@ -56,5 +56,12 @@ def test_ratios_by_hand():
     assert np.allclose(got, [np.log(yes / no), 0])
 
 
+def test_new_contexts_still_tell(spark):
+    """Invented URLs whose contexts of three characters no model has seen."""
+    rows = [("abcdefgh", 1), ("12345678", 0), ("hgfedcba", None), ("87654321", None), ("?!?!", None)]
+    score = {r.url: r.score for r in url_scores(spark.createDataFrame(rows, "url string, trains int")).collect()}
+    assert score["hgfedcba"] > 0.1 and score["87654321"] < -0.1 and abs(score["?!?!"]) < 1e-9
+
+
 def test_empty_table(spark):
     assert filter_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
