@@ -25,9 +25,15 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of documents that share four fifths of their five-word shingles, the one with the smallest id."""
-    groups = near_duplicates.similar_groups(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Of each group of documents that share four fifths of their five-word shingles, the one with the smallest id.
+
+    Of rows that repeat a doc_id, and with it the text, one stays; rows without an id all stay.
+    """
+    others = near_duplicates.similar_groups(docs).where("doc_id <> component_id").select("doc_id")
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id").join(others, "doc_id", "left_anti")
+    # Only repeated rows are brought together by id.
+    once = docs.join(others.unionByName(repeated), "doc_id", "left_anti")
+    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

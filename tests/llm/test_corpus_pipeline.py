@@ -34,3 +34,12 @@ def test_stages_in_order(spark, tmp_path):
 
     packed = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(seen[3])
+
+
+def test_one_row_of_each_document_stays(spark):
+    """Made-up rows: repeated ones, a copy under another id, and rows without an id."""
+    text, other = (" ".join(f"{x}{i}" for i in range(30)) for x in "ab")
+    rows = [(1, text)] * 3 + [(2, text)] * 2 + [(3, other), (4, None), (4, None), (None, text), (None, text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in got) == [(0, text), (0, text), (1, text), (3, other), (4, "")]
