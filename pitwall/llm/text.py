@@ -8,7 +8,7 @@ slice and not for its partition.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -129,3 +129,35 @@ def grams(hashes: np.ndarray, firsts: np.ndarray, n: int, short: bool = True) ->
         word[at + k >= last] = 0
         out += word * factor
     return mix(out), begins
+
+
+def joined(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every `width` neighbouring values, in order; windows over the edge of two documents are included."""
+    if len(hashes) < width:
+        return np.zeros(0, np.uint64)
+    have, odd = 1, np.uint64(0x9E3779B97F4A7C15)
+    while have < width:
+        step = min(have, width - have)
+        hashes = mix(hashes[: len(hashes) - step] * odd + hashes[step:])
+        have += step
+    return hashes
+
+
+def without_words(text: bytes, gone: Iterable[tuple[int, int]]) -> bytes:
+    """The blank-separated words of a text but those in the ascending, separate ranges `gone`, joined by one space."""
+    words, kept, at = text.split(), [], 0  # bytes part at ASCII blanks only
+    for start, end in gone:
+        kept += words[at:start]
+        at = end
+    return b" ".join(kept + words[at:] if at else words)
+
+
+def free_names(taken: list[str], names: list[str]) -> list[str]:
+    """Names for new columns: as given, or with underscores added until no column has them, in any case."""
+    used, out = {x.lower() for x in taken}, []
+    for name in names:
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        out.append(name)
+    return out
