@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 
 from pitwall.llm import exchange
 from pitwall.llm.text import free_names, joined, mix, slices, without_words
+from pitwall.llm.tokens import ranges
 
-_HELD = 1 << 20
+_HELD = 1 << 19
 #: Longer stretches are cut, so that all stretches of a block are parsed in few common steps.
 _STRETCH = 64
 
@@ -70,15 +71,17 @@ def _crowded(docs: DataFrame, length: int, parts: int) -> np.ndarray:
     more, all counts fall by that of the first one beyond, which costs a count at most its
     task's windows divided by the number kept.
     """
-    most = max(_HELD >> 2, 16 * parts)
+    most = max(1 << 18, 16 * parts)
 
     def count(batches):
         anchors, sizes, total = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
-        for _, _, _, _, anchor in _windows(batches, length):
-            total += len(anchor)
-            found, many = np.unique(anchor, return_counts=True)
-            anchors, where = np.unique(np.concatenate([anchors, found]), return_inverse=True)
-            sizes = np.bincount(where, np.concatenate([sizes, many]), len(anchors)).astype(np.int64)
+        for x in exchange.batched(({"anchor": x[-1]} for x in _windows(batches, length)), _HELD):
+            total += len(x["anchor"])
+            found = np.concatenate([anchors, x["anchor"]])
+            order = np.argsort(found)
+            found = found[order]
+            first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+            anchors, sizes = found[first], np.add.reduceat(np.append(sizes, np.ones(len(x["anchor"]), np.int64))[order], first)
             if len(anchors) > most:
                 sizes -= np.partition(sizes, -most - 1)[-most - 1]
                 anchors, sizes = anchors[sizes > 0], sizes[sizes > 0]
@@ -94,20 +97,23 @@ def factors(window: np.ndarray, doc: np.ndarray, size: np.ndarray) -> tuple[np.n
     """Parses stretches of windows against all of them: each factor's stretch, first window in it, and windows.
 
     `window` holds the stretches end to end, `size` their numbers of windows and `doc`
-    their documents. A factor's source is a stretch of a document with a smaller id.
+    their documents, which must ascend. A factor's source is a stretch of a document with
+    a smaller id.
     """
     ends = np.cumsum(size)
     begins = ends - size
-    owner = np.repeat(np.arange(len(size)), size)
-    order = np.lexsort([doc[owner], window])
-    fresh = np.ones(len(order), bool)
-    fresh[1:] = window[order[1:]] != window[order[:-1]]
-    source = order[fresh]
-    index = window[source]
+    owner = np.repeat(np.arange(len(size), dtype=np.int32), size)
+    order = np.argsort(window, kind="stable").astype(np.int32)  # of equal windows, that of the smallest id comes first
+    in_order = window[order]
+    fresh = np.append(True, in_order[1:] != in_order[:-1])[: len(order)]
+    del in_order
+    source = np.empty(len(order), np.int32)  # of each window, where the block's index has it
+    source[order] = order[fresh][np.cumsum(fresh, dtype=np.int32) - 1]
+    del order, fresh
     found, at, going = [], begins.copy(), np.flatnonzero(size)
     while len(going):
         here = at[going]
-        there = source[np.searchsorted(index, window[here])]
+        there = source[here]
         many = (doc[owner[there]] < doc[going]).astype(np.int64)
         growing = np.flatnonzero(many)
         while len(growing):
@@ -138,7 +144,7 @@ def _repeated(docs: DataFrame, length: int) -> DataFrame:
                 inside = np.arange(len(row)) - np.repeat(first, np.diff(np.append(first, len(row))))
                 first = np.flatnonzero(inside % _STRETCH == 0)
                 yield {"window": window, "size": np.diff(np.append(first, len(row))).astype(np.uint8), "at": at[first].astype(np.int32),
-                       "to": exchange.part_of(np.where(spread, window, anchor)[first], parts),
+                       "to": exchange.part_of(mix(np.where(spread, window, anchor)[first]), parts),
                        "doc": batch.column("doc_id").to_numpy()[row[first]], "key": batch.column("key").to_numpy()[row[first]]}
 
         for x in exchange.batched(read(), _HELD):
@@ -165,7 +171,11 @@ def _repeated(docs: DataFrame, length: int) -> DataFrame:
     def parse(batches):
         kinds = {"doc": np.int64, "key": np.int64, "at": np.int32, "size": np.uint8}
         x = exchange.gathered(batches, kinds | {"window": np.uint64, "s_key": np.int64, "s_at": np.int32, "s_size": np.uint8}, tuple(kinds))
-        stretch, first, many = factors(x["window"], x["doc"], x["size"].astype(np.int64))
+        order, size = np.argsort(x["doc"], kind="stable"), x["size"].astype(np.int64)
+        windows = ranges((np.cumsum(size) - size)[order], size[order])
+        x |= {"window": x["window"][windows]} | {name: x[name][order] for name in kinds}
+        del windows
+        stretch, first, many = factors(x.pop("window"), x["doc"], size[order])
         key = np.concatenate([x["key"][stretch], x["s_key"]])
         yield exchange.dealt(exchange.document_part(key, parts), {
             "doc": key, "at": np.concatenate([x["at"][stretch] + first, x["s_at"]]).astype(np.int32), "many": np.concatenate([many, x["s_size"]]).astype(np.uint8)})
