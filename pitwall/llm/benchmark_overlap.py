@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.memory import tidy
 from pitwall.llm.text import NOT_ALNUM, slices
 
 WINDOW = 13
@@ -245,7 +246,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
                     found.append({"n_words": int(n), "n_hit": hit, "spans": new, "items": sorted({x for x in names if x is not None})})
                 yield pa.RecordBatch.from_arrays([batch.column("text"), batch.column("row"), pa.array(found, arrow)], ["text", "row", "overlap"])
 
-        out = out.mapInArrow(search, f"text string, row {out.schema['row'].dataType.simpleString()}, overlap {kind}")
+        out = out.mapInArrow(tidy(search), f"text string, row {out.schema['row'].dataType.simpleString()}, overlap {kind}")
     return out.select(*[F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns], "overlap")
 
 

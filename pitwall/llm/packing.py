@@ -9,12 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.memory import tidy
 from pitwall.llm.text import slices
 from pitwall.llm.tokens import default_tokenizer, word_tokenizer
 
 LENGTH = 4096
-#: Documents that one task packs together. Each task may leave one sequence half empty.
-DOCUMENTS_A_TASK = 10_000
+#: Bytes of text that one task packs together. Each task may leave one sequence half empty.
+TEXT_A_TASK = 32 << 20
 
 
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, length: int = LENGTH, last: int = 1) -> DataFrame:
@@ -43,7 +44,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, length: int = LE
                     [batch.column("doc_id").take(pa.array(document + texts.first)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(np.diff(cuts)), cells],
                     ["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, piece int, start long, length long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(tidy(encode), "doc_id long, piece int, start long, length long, ids binary")
 
 
 def best_fit(lengths: np.ndarray, capacity: int, documents: int, attention: int, weights: tuple[float, float, float]) -> tuple[np.ndarray, np.ndarray]:
@@ -129,12 +130,12 @@ def pack(pieces: DataFrame, tasks: int, capacity: int = LENGTH, documents: int |
     task = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(tasks)).cast("int")
     fields = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in pieces.schema)
     return (pieces.withColumn("_task", task).repartitionById(tasks, "_task")
-            .mapInArrow(fill, f"{fields}, sequence_id long, offset long"))
+            .mapInArrow(tidy(fill), f"{fields}, sequence_id long, offset long"))
 
 
 def packing_tasks(docs: DataFrame) -> int:
-    """Enough tasks for `DOCUMENTS_A_TASK` documents each."""
-    return 1 + docs.count() // DOCUMENTS_A_TASK
+    """Enough tasks for `TEXT_A_TASK` bytes each, whether in many documents or in few long ones."""
+    return 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_A_TASK
 
 
 def packed_documents(spark, folder: str) -> DataFrame:

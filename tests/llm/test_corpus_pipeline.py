@@ -43,3 +43,18 @@ def test_one_row_of_each_document_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert sorted((r.doc_id or 0, r.text or "") for r in got) == [(0, text), (0, text), (1, text), (3, other), (4, "")]
+
+
+def test_columns_named_like_results_keep_their_values(spark, tmp_path):
+    """Made-up documents with columns that the stages' operators add themselves."""
+    names = ["low_quality", "toxic", "component_id", "kept", "removed", "n_bytes", "kept_sha256", "overlap"]
+    docs, truth = invented(6, 100)
+    rows = [(i, text, *[f"{name}{i}" for name in names]) for i, text in docs]
+    state = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    spark.createDataFrame([(i, int(k != "junk"), int(k == "toxic")) for i, k in truth.items()], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, "no such text")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, state, str(tmp_path))
+        assert out.columns == state.columns
+        got = out.collect()
+        assert got and all(x[name] == f"{name}{x.doc_id}" for x in got for name in names)
