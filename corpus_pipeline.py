@@ -18,10 +18,21 @@ from pitwall.session import run_folder
 PASSAGE_BYTES = 100
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """The columns that the stages work on, and all others as one, so that no name clashes with a new column's."""
+    others = [F.col(f"`{name}`") for name in docs.columns if name not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("_others"))
+
+
+def _whole(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of `docs` again."""
+    return found.select(*[F.col(name) if name in ("doc_id", "text") else F.col("_others")[name].alias(name) for name in docs.columns])
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are neither toxic nor of low quality. Documents without text count as low quality only if the scorer says so."""
     scorers = quality_classifier.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return quality_classifier.judge(docs, scorers).where(quality_classifier.KEPT).select(docs.columns)
+    return _whole(quality_classifier.judge(_apart(docs), scorers).where(quality_classifier.KEPT), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,18 +49,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that earlier ones have; those of which nothing is left go."""
-    found = repeated_passages.find_repeats(docs, PASSAGE_BYTES, whole_characters=True)
+    found = repeated_passages.find_repeats(_apart(docs), PASSAGE_BYTES, whole_characters=True)
     changed = F.size("removed") > 0
     found = found.withColumn("text", F.when(changed, F.col("kept").cast("string")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return found.where(~changed | (F.trim("text") != "")).select(docs.columns)
+        size = F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("_others.n_chars"))
+        found = found.withColumn("_others", F.col("_others").withField("n_chars", size))
+    return _whole(found.where(~changed | (F.trim("text") != "")), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which less than a twentieth are benchmark passages."""
-    found = benchmark_overlap.find_benchmark_text(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return found.where(f"not ({benchmark_overlap.CONTAMINATED})").select(docs.columns)
+    found = benchmark_overlap.find_benchmark_text(_apart(docs), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return _whole(found.where(f"not ({benchmark_overlap.CONTAMINATED})"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
