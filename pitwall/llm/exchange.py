@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.llm.memory import tidy
 from pitwall.llm.text import mix
 
 
@@ -97,7 +98,7 @@ def per_document(rows: DataFrame, kinds: dict[str, np.dtype | str]) -> DataFrame
         out = dealt(found.pop("doc"), found)
         yield pa.RecordBatch.from_arrays(out.columns, ["doc_id", *kinds])
 
-    return exchanged(rows).mapInArrow(group, ", ".join(["doc_id long", *(f"{name} binary" for name in kinds)]))
+    return exchanged(rows).mapInArrow(tidy(group), ", ".join(["doc_id long", *(f"{name} binary" for name in kinds)]))
 
 
 def narrow(hashes: np.ndarray) -> np.ndarray:

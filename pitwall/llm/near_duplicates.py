@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm import exchange
 from pitwall.llm.components import components
+from pitwall.llm.memory import tidy
 from pitwall.llm.text import grams, mix, slices
 
 _HELD = 3 << 19
@@ -161,9 +162,9 @@ def _sets(docs: DataFrame, n: int, similar: tuple[int, int]) -> DataFrame:
                 [pa.array(ids[some]), pa.array(sizes[some]), pa.array(keys[some]), pa.array(tokens, pa.list_(pa.int64())), pa.array(entries, pa.list_(pa.int64())), pa.array(sketches, pa.int64())],
                 ["doc_id", "size", "key", "tokens", "entries", "sketch"])
 
-    sent = exchange.exchanged(docs.mapInArrow(shingle, exchange.schema("token", "doc", "id", "size", "key")))
-    counted = sent.mapInArrow(count, exchange.schema("token", "doc", "power", "id", "size", "key"))
-    return exchange.exchanged(counted).mapInArrow(index, "doc_id long, size long, key long, tokens array<bigint>, entries array<bigint>, sketch long")
+    sent = exchange.exchanged(docs.mapInArrow(tidy(shingle), exchange.schema("token", "doc", "id", "size", "key")))
+    counted = sent.mapInArrow(tidy(count), exchange.schema("token", "doc", "power", "id", "size", "key"))
+    return exchange.exchanged(counted).mapInArrow(tidy(index), "doc_id long, size long, key long, tokens array<bigint>, entries array<bigint>, sketch long")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similar: tuple[int, int]) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.memory import tidy
 from pitwall.llm.text import NOT_ALNUM, Texts, mix, slices
 
 #: Plain insults; a document with two or more different ones is voted toxic.
@@ -161,7 +162,7 @@ def _voted(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     people = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
     none = F.lit(-1).cast("tinyint")
-    return (docs.mapInArrow(vote, "doc_id long, votes array<tinyint>").join(people, "doc_id", "left")
+    return (docs.mapInArrow(tidy(vote), "doc_id long, votes array<tinyint>").join(people, "doc_id", "left")
             .select("doc_id", F.concat("votes", F.array(F.coalesce((1 - F.col("quality")).cast("tinyint"), none), F.coalesce(F.col("toxic").cast("tinyint"), none))).alias("votes")))
 
 
@@ -189,7 +190,7 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     # People's labels tell most, so documents that have one come first.
     chosen = voted.orderBy(F.col("votes")[5] < 0, F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
-    sample = docs.join(chosen, "doc_id").select("text", "votes").mapInArrow(extract, "votes array<tinyint>, features array<int>").toArrow()
+    sample = docs.join(chosen, "doc_id").select("text", "votes").mapInArrow(tidy(extract), "votes array<tinyint>, features array<int>").toArrow()
     rows = [x.values.to_numpy() for x in sample.column("features").combine_chunks()] if len(sample) else []
     belief = np.array([belief[tuple(x)] for x in sample.column("votes").to_pylist()]).reshape(-1, 2)
     return fit_scorer(rows, belief[:, 0]), fit_scorer(rows, belief[:, 1])
@@ -211,7 +212,7 @@ def judge(docs: DataFrame, scorers: tuple[np.ndarray, np.ndarray]) -> DataFrame:
 
     rest = F.struct(*[F.col(name) for name in docs.columns if name != "text"]).alias("row")
     out = docs.select(rest, "text")
-    out = out.mapInArrow(score, f"row {out.schema['row'].dataType.simpleString()}, text string, low_quality double, toxic double")
+    out = out.mapInArrow(tidy(score), f"row {out.schema['row'].dataType.simpleString()}, text string, low_quality double, toxic double")
     return out.select(*[F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns], "low_quality", "toxic")
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm import exchange
+from pitwall.llm.memory import tidy
 from pitwall.llm.text import Texts, mix, slices
 
 _SLICE = 1 << 19
@@ -133,8 +134,8 @@ def _candidates(docs: DataFrame, length: int) -> DataFrame:
         doc = np.concatenate([doc[shared], held["settled_doc"]])
         yield exchange.dealt(exchange.document_part(doc, parts), {"doc": doc, "keys": key})
 
-    asked = docs.mapInArrow(sample, exchange.schema("asked", "asked_doc", "settled", "settled_doc"))
-    shared = exchange.exchanged(asked).mapInArrow(answer, exchange.schema("doc", "keys"))
+    asked = docs.mapInArrow(tidy(sample), exchange.schema("asked", "asked_doc", "settled", "settled_doc"))
+    shared = exchange.exchanged(asked).mapInArrow(tidy(answer), exchange.schema("doc", "keys"))
     return exchange.per_document(shared, {"keys": np.uint32})
 
 
@@ -253,7 +254,7 @@ def _answers(docs: DataFrame, length: int) -> DataFrame:
             "most": np.concatenate([most[found], x["s_most"]])})
 
     columns = ["around", "left", "right", "doc", "s_doc", "s_key", "s_least", "s_most"]
-    settled = exchange.exchanged(docs.mapInArrow(gather, exchange.schema(*columns))).mapInArrow(settle, exchange.schema("doc", "key", "least", "most"))
+    settled = exchange.exchanged(docs.mapInArrow(tidy(gather), exchange.schema(*columns))).mapInArrow(tidy(settle), exchange.schema("doc", "key", "least", "most"))
     found = exchange.per_document(settled, {"key": np.uint64, "least": np.uint8, "most": np.uint8})
     return found.select("doc_id", F.struct("key", "least", "most").alias("found"))
 
@@ -332,7 +333,7 @@ def find_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = Fal
 
     together = left.join(answers, F.col("_id") == F.col("_found"), "left").select("_id", "text", "row", "found")
     kind = together.schema["row"].dataType.simpleString()
-    out = together.mapInArrow(cut, f"row {kind}, text string, kept binary, removed array<struct<start:bigint,end:bigint>>, n_bytes long, kept_sha256 string")
+    out = together.mapInArrow(tidy(cut), f"row {kind}, text string, kept binary, removed array<struct<start:bigint,end:bigint>>, n_bytes long, kept_sha256 string")
     columns = [F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns]
     return out.select(*columns, "kept", "removed", "n_bytes", "kept_sha256")
 
