@@ -117,16 +117,6 @@ def conform_batch(df: DataFrame, name: str, file_date: str, data_source: str,
     return df.select(*cols)
 
 
-def stamp_ingestion_date(df: DataFrame, stamp: Column | None = None) -> DataFrame:
-    """Append ``ingestion_date`` (the run's audit time)."""
-    return df.withColumn("ingestion_date", audit_clock() if stamp is None else stamp)
-
-
-def partition_column_last(df: DataFrame, column: str) -> DataFrame:
-    """Move one column to the end, as partitioned storage orders it."""
-    return df.select(*[c for c in df.columns if c != column], column)
-
-
 # Processed dimension views used by the joins; they keep what the reports need.
 def race_dimension(races: DataFrame, keep_delivery: bool = False) -> DataFrame:
     """Races with the columns the joins use, from raw races."""

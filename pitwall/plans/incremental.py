@@ -10,9 +10,12 @@ For delivery ``D`` with data source ``S``:
    snapshots) replace their ``race_id`` partitions;
 4. driver and team standings are recomputed for the seasons D touched,
    from all rows of those seasons, replacing only those ``race_year``
-   partitions;
+   partitions (a season that lost its last race becomes empty);
 5. the scored finishes are rebuilt in full from the processed tables.
 
+Every stored dataset is a catalog table, created on first use with its
+declared schema, also when a delivery has no rows for it.
+
 Every step overwrites exactly what it owns, so any step can run again:
 after a stop anywhere, even mid-write, running the same delivery again
 gives the same stored state as one clean run. There is no transaction
@@ -35,10 +38,10 @@ from pitwall.operators.dominance import score_finishes
 from pitwall.operators.enrich import RACE_RESULT_COLUMNS, join_enriched
 from pitwall.operators.standings import CONSTRUCTOR, DRIVER, delivery_seasons, refresh_seasons
 from pitwall.plans.layout import Layout
-from pitwall.sinks.catalog import create_layer_database, register_partitioned_path
-from pitwall.sinks.writers import overwrite_partitions_path, write_path
+from pitwall.sinks.catalog import create_layer_database
+from pitwall.sinks.writers import refresh_partitions, store_partitions, write_path, write_table
 from pitwall.sources.deliveries import DeliveryTables, check_file_date
-from pitwall.sources.schemas import DATASETS, DIMENSIONS, FACTS, raw_schema
+from pitwall.sources.schemas import DIMENSIONS, FACTS, raw_schema
 
 SNAPSHOT_STEPS = [f"snapshot_{name}_batch" for name in
                   ("circuits", "constructors", "drivers", "races")]
@@ -51,30 +54,23 @@ _STEP_DATASET = {f"snapshot_{n}_batch": n for n in DIMENSIONS}
 _STEP_DATASET.update({f"load_{n}_batch": n for n in FACTS})
 
 
-
 class Stored(NamedTuple):
-    """A stored dataset: its folder and the schema it was written with."""
+    """A stored dataset: its folder, the schema it was written with, and its table if it has one."""
 
     path: str
     schema: StructType
+    table: str | None = None
 
 
 def read_stored(spark: SparkSession, layout: Layout, where: Stored) -> DataFrame:
-    """Read a stored folder back with its written types and column order.
+    """Read a stored dataset back with its written types and column order.
 
-    The explicit schema keeps partition columns at their written type
-    (``race_id`` stays BIGINT instead of being inferred from folder names).
+    For a folder without a table, the explicit schema keeps partition columns
+    at their written type (``race_id`` stays BIGINT instead of being inferred
+    from folder names).
     """
-    return layout.read(spark, where.path, where.schema).select(*where.schema.fieldNames())
-
-
-def stored_or_read(spark: SparkSession, layout: Layout, folder: str,
-                   stored: dict[str, Stored]) -> DataFrame:
-    """Presentation race results as stored, typed like the batch rows."""
-    where = stored.get("race_results_batch")
-    if where is not None:
-        return read_stored(spark, layout, where)
-    return layout.read(spark, layout.presentation_path(folder))
+    df = spark.table(where.table) if where.table else layout.read(spark, where.path, where.schema)
+    return df.select(*where.schema.fieldNames())
 
 
 # Presentation folders of the incremental layout.
@@ -86,14 +82,15 @@ SCORED = "calculated_race_results"
 def snapshot_batch(raw: DeliveryTables, name: str, file_date: str, data_source: str,
                    layout: Layout, stamp=None, register: bool = True) -> Stored:
     """Write D's snapshot of a dimension to its dated folder; point the table at it."""
-    spark = raw.spark
     df = conform_batch(raw.at(name, file_date), name, file_date, data_source, stamp)
     path = layout.snapshot_path(name, file_date)
-    write_path(df, path, layout.fmt, ["race_year"] if name == "races" else None)
-    if register:
-        create_layer_database(spark, layout.processed_db, layout.processed)
-        register_partitioned_path(spark, layout.processed_table(name), path, layout.fmt)
-    return Stored(path, df.schema)
+    parts = ["race_year"] if name == "races" else None
+    if not register:
+        write_path(df, path, layout.fmt, parts)
+        return Stored(path, df.schema)
+    create_layer_database(raw.spark, layout.processed_db, layout.processed)
+    write_table(df, layout.processed_table(name), layout.fmt, parts, path)
+    return Stored(path, df.schema, layout.processed_table(name))
 
 
 def load_fact_batch(raw: DeliveryTables, name: str, file_date: str, data_source: str,
@@ -101,12 +98,11 @@ def load_fact_batch(raw: DeliveryTables, name: str, file_date: str, data_source:
     """Replace the race partitions of a fact table that delivery D contains."""
     rows = raw.at(name, file_date).filter(F.col("raceId").isNotNull())
     df = conform_batch(rows, name, file_date, data_source, stamp)
-    path = layout.processed_path(name)
-    overwrite_partitions_path(df, path, ["race_id"], layout.fmt)
+    table = layout.processed_table(name) if register else None
     if register:
         create_layer_database(raw.spark, layout.processed_db, layout.processed)
-        register_partitioned_path(raw.spark, layout.processed_table(name), path, layout.fmt)
-    return Stored(path, df.schema)
+    store_partitions(df, layout.processed_path(name), ["race_id"], layout.fmt, table)
+    return Stored(layout.processed_path(name), df.schema, table)
 
 
 def batch_schema(spark: SparkSession, name: str) -> StructType:
@@ -155,33 +151,43 @@ def batch_rows_from_processed(spark: SparkSession, layout: Layout, file_date: st
     return joined.select(*RACE_RESULT_COLUMNS[:-1], stamp.alias("created_date"))
 
 
-def write_race_results(batch_rows: DataFrame, layout: Layout) -> Stored:
+def _presented(layout: Layout, name: str, df: DataFrame, register: bool) -> Stored:
+    if register:
+        create_layer_database(df.sparkSession, layout.presentation_db, layout.presentation)
+    return Stored(layout.presentation_path(name), df.schema,
+                  layout.presentation_table(name) if register else None)
+
+
+def write_race_results(batch_rows: DataFrame, layout: Layout, register: bool = True) -> Stored:
     """Replace the race partitions of the presentation race results."""
-    path = layout.presentation_path(RACE_RESULTS)
-    overwrite_partitions_path(batch_rows, path, ["race_id"], layout.fmt)
-    return Stored(path, batch_rows.schema)
+    where = _presented(layout, RACE_RESULTS, batch_rows, register)
+    store_partitions(batch_rows, where.path, ["race_id"], layout.fmt, where.table)
+    return where
 
 
-def refresh_standings(raw: DeliveryTables, race_results: DataFrame, file_date: str,
-                      entity: str, layout: Layout) -> Stored:
-    """Recompute the seasons D touched and replace only those season partitions."""
-    seasons = delivery_seasons(raw.read("races"), raw.read("results"), file_date)
+def refresh_standings(race_results: DataFrame, seasons: DataFrame, entity: str, layout: Layout,
+                      register: bool = True) -> Stored:
+    """Recompute the given seasons (column ``season``) and replace only their partitions."""
     df = refresh_seasons(race_results, seasons, entity)
-    path = layout.presentation_path(STANDINGS[entity])
-    overwrite_partitions_path(df, path, ["race_year"], layout.fmt)
-    return Stored(path, df.schema)
+    where = _presented(layout, STANDINGS[entity], df, register)
+    refresh_partitions(df, seasons.select("season"), where.path, "race_year", layout.fmt, where.table)
+    return where
 
 
-def rebuild_scored(spark: SparkSession, layout: Layout, file_date: str) -> Stored:
+def rebuild_scored(spark: SparkSession, layout: Layout, file_date: str,
+                   register: bool = True) -> Stored:
     """Rebuild the scored finishes in full from the processed tables after D."""
     results = read_processed(spark, layout, "results")
     drivers = _snapshot(spark, layout, "drivers", file_date)
     teams = _snapshot(spark, layout, "constructors", file_date)
     races = _snapshot(spark, layout, "races", file_date)
-    path = layout.presentation_path(SCORED)
     df = score_finishes(results, drivers, teams, races)
-    write_path(df, path, layout.fmt)
-    return Stored(path, df.schema)
+    where = _presented(layout, SCORED, df, register)
+    if register:
+        write_table(df, where.table, layout.fmt, path=where.path)
+    else:
+        write_path(df, where.path, layout.fmt)
+    return where
 
 
 def incremental_load(raw: DeliveryTables, file_date: str, data_source: str, layout: Layout,
@@ -198,10 +204,7 @@ def incremental_load(raw: DeliveryTables, file_date: str, data_source: str, layo
         raise ValueError(f"unknown step {stop_after!r}")
     spark = raw.spark
     stamp = audit_clock(clock or _dt.datetime.now(_dt.timezone.utc))
-    if register:
-        create_layer_database(spark, layout.processed_db, layout.processed)
-        create_layer_database(spark, layout.presentation_db, layout.presentation)
-
+    seasons = delivery_seasons(raw.read("races"), raw.at("results", file_date), file_date)
     stored: dict[str, Stored] = {}
     for step in STEPS:
         name = _STEP_DATASET.get(step)
@@ -216,15 +219,13 @@ def incremental_load(raw: DeliveryTables, file_date: str, data_source: str, layo
                                       .filter(F.col("raceId").isNotNull()),
                                       "results", file_date, data_source, stamp)
             rows = batch_rows_from_processed(spark, layout, file_date, stamp, delivered)
-            stored[step] = write_race_results(rows, layout)
-        elif step == "refresh_driver_standings_seasons":
-            results = stored_or_read(spark, layout, RACE_RESULTS, stored)
-            stored[step] = refresh_standings(raw, results, file_date, DRIVER, layout)
-        elif step == "refresh_constructor_standings_seasons":
-            results = stored_or_read(spark, layout, RACE_RESULTS, stored)
-            stored[step] = refresh_standings(raw, results, file_date, CONSTRUCTOR, layout)
+            stored[step] = write_race_results(rows, layout, register)
         elif step == "calculated_race_results":
-            stored[step] = rebuild_scored(spark, layout, file_date)
+            stored[step] = rebuild_scored(spark, layout, file_date, register)
+        else:
+            entity = DRIVER if step == "refresh_driver_standings_seasons" else CONSTRUCTOR
+            results = read_stored(spark, layout, stored["race_results_batch"])
+            stored[step] = refresh_standings(results, seasons, entity, layout, register)
         if step == stop_after:
             break
     return stored_counts(spark, layout, stored)
@@ -240,18 +241,6 @@ def stored_counts(spark: SparkSession, layout: Layout, stored: dict[str, Stored]
     return out
 
 
-def delivery_dates(raw: DeliveryTables) -> list[str]:
-    """Every delivery date found in any raw table, ascending.
-
-    Only distinct dates reach the driver, one per delivery.
-    """
-    dates = None
-    for name in DATASETS:
-        d = raw.read(name).select("file_date").where(F.col("file_date").isNotNull()).distinct()
-        dates = d if dates is None else dates.union(d)
-    return sorted({r[0] for r in dates.distinct().collect()})
-
-
 def replay_all_batches(raw: DeliveryTables, data_source: str, layout: Layout,
                        up_to: str | None = None, clock: _dt.datetime | None = None,
                        register: bool = True) -> DataFrame | None:
@@ -261,7 +250,7 @@ def replay_all_batches(raw: DeliveryTables, data_source: str, layout: Layout,
     counts of the last pass.
     """
     result = None
-    for file_date in delivery_dates(raw):
+    for file_date in raw.dates():
         if up_to is not None and file_date > up_to:
             break
         result = incremental_load(raw, file_date, data_source, layout, clock,

@@ -36,14 +36,13 @@ from pitwall.operators.standings import (
     affected_seasons as _affected_seasons,
     dense_standings,
     delivery_seasons,
-    refresh_seasons,
     wins_standings,
 )
 from pitwall.plans import full_refresh as _full, incremental as _inc
 from pitwall.plans.layout import Layout
 from pitwall.session import run_folder
 from pitwall.sinks.catalog import describe_table, temp_view
-from pitwall.sinks.writers import overwrite_partitions_path, write_path
+from pitwall.sinks.writers import write_path
 from pitwall.sources.deliveries import DeliveryTables, collect_delivery_dates
 
 # Data-source label stored in the lineage columns of the registered loads.
@@ -418,8 +417,7 @@ def _fact_load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     layout = Layout.for_run(spark, f"load-{name}")
     where = None
     for file_date in collect_delivery_dates(tables.read(name)):
-        where = _inc.load_fact_batch(tables, name, file_date, DATA_SOURCE, layout,
-                                     register=False)
+        where = _inc.load_fact_batch(tables, name, file_date, DATA_SOURCE, layout)
     return _inc.read_stored(spark, layout, where)
 
 
@@ -490,7 +488,7 @@ def race_results_current(spark: SparkSession, folder: str) -> DataFrame:
     layout = Layout.for_run(spark, "race-results")
     stamp = audit_clock(_dt.datetime.now(_dt.timezone.utc))
     where = None
-    for file_date in _inc.delivery_dates(tables):
+    for file_date in tables.dates():
         where = _inc.write_race_results(batch_race_results(tables, file_date, stamp), layout)
     return _inc.read_stored(spark, layout, where).select(*RACE_RESULT_COLUMNS)
 
@@ -512,15 +510,12 @@ def _refresh(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     tables = _tables(spark, folder)
     layout = Layout.for_run(spark, f"refresh-{entity}")
     all_rows = batch_race_results(tables)
-    path = layout.presentation_path(_inc.STANDINGS[entity])
-    schema = None
-    for file_date in _inc.delivery_dates(tables):
-        state = all_rows.filter(F.col("file_date") <= F.lit(file_date))
-        seasons = delivery_seasons(tables.read("races"), tables.read("results"), file_date)
-        df = refresh_seasons(latest_per_race(state), seasons, entity)
-        overwrite_partitions_path(df, path, ["race_year"])
-        schema = df.schema
-    return _inc.read_stored(spark, layout, _inc.Stored(path, schema))
+    where = None
+    for file_date in tables.dates():
+        state = latest_per_race(all_rows.filter(F.col("file_date") <= F.lit(file_date)))
+        seasons = delivery_seasons(tables.read("races"), tables.at("results", file_date), file_date)
+        where = _inc.refresh_standings(state, seasons, entity, layout)
+    return _inc.read_stored(spark, layout, where)
 
 
 def refresh_driver_standings_seasons(spark: SparkSession, folder: str) -> DataFrame:
@@ -551,7 +546,7 @@ def resume_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Run the latest delivery again after a run that stopped after its fact loads."""
     tables = _tables(spark, folder)
     layout = Layout.for_run(spark, "resume")
-    dates = _inc.delivery_dates(tables)
+    dates = tables.dates()
     last = dates[-1]
     for file_date in dates[:-1]:
         _inc.incremental_load(tables, file_date, DATA_SOURCE, layout)

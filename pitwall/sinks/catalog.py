@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pitwall.sources.schemas import RAW_LAYOUT, raw_schema
+from pitwall.sources.schemas import DELIVERY_COLUMN, RAW_LAYOUT, raw_schema
 
 
 def _quote(name: str) -> str:
@@ -48,38 +48,25 @@ def register_table(spark: SparkSession, table: str, path: str, fmt: str,
     return spark.catalog.createTable(table, path=path, source=fmt, **kwargs)
 
 
-def register_raw_file_table(spark: SparkSession, table: str, folder: str, name: str) -> DataFrame:
-    """Expose a raw CSV or JSON dataset in place, with its declared schema."""
-    layout = RAW_LAYOUT[name]
-    return register_table(spark, table, f"{folder.rstrip('/')}/{layout.location}",
-                          layout.fmt, raw_schema(name), **dict(layout.options))
-
-
-def register_partitioned_path(spark: SparkSession, table: str, path: str,
-                              fmt: str = "parquet") -> None:
-    """Point a table at a (partitioned) folder and load its partition list.
+def register_raw_file_table(spark: SparkSession, table: str, folder: str, name: str,
+                            dates: list[str]) -> None:
+    """(Re)define a table over a raw CSV or JSON dataset where it lies, one partition per delivery.
 
-    A table already defined over the same folder only picks up new
-    partitions; otherwise it is redefined (an external table, so its old
-    files stay where they are).
+    ``folder`` holds a folder for each delivery date. The table has the
+    dataset's declared schema and ``file_date``, the name of the folder a row
+    comes from. Replacing the definition leaves the files alone.
     """
-    if not _defined_at(spark, table, path):
-        spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
-        spark.sql(f"CREATE TABLE {_quote(table)} USING {fmt} LOCATION '{path}'")
-    if _is_partitioned(spark, table):
-        spark.sql(f"ALTER TABLE {_quote(table)} RECOVER PARTITIONS")
-
-
-def _defined_at(spark: SparkSession, table: str, path: str) -> bool:
-    if not spark.catalog.tableExists(table):
-        return False
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").collect()
-    location = next((r.data_type for r in rows if r.col_name == "Location"), "")
-    return location.rstrip("/").removeprefix("file:") == path.rstrip("/").removeprefix("file:")
-
-
-def _is_partitioned(spark: SparkSession, table: str) -> bool:
-    return any(c.isPartition for c in spark.catalog.listColumns(table))
+    layout = RAW_LAYOUT[name]
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in raw_schema(name))
+    options = ", ".join(f"'{key}' '{value}'" for key, value in layout.options)
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
+    spark.sql(f"CREATE TABLE {_quote(table)} ({columns}, {DELIVERY_COLUMN} STRING) USING {layout.fmt} "
+              + (f"OPTIONS ({options}) " if options else "")
+              + f"PARTITIONED BY ({DELIVERY_COLUMN}) LOCATION '{folder}'")
+    if dates:
+        parts = " ".join(f"PARTITION ({DELIVERY_COLUMN} = '{date}') LOCATION '{folder}/{date}/{layout.location}'"
+                         for date in dates)
+        spark.sql(f"ALTER TABLE {_quote(table)} ADD {parts}")
 
 
 def replace_table_as_select(spark: SparkSession, table: str, df: DataFrame,
@@ -98,11 +85,6 @@ def temp_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def use_database(spark: SparkSession, name: str) -> None:
-    """Resolve unqualified names in one database (jobs qualify every name anyway)."""
-    spark.catalog.setCurrentDatabase(name)
-
-
 def describe_table(spark: SparkSession, table: str) -> DataFrame:
     """Columns, format, partitioning and location of a table."""
     return spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}")

@@ -22,6 +22,8 @@ from __future__ import annotations
 import contextlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
@@ -122,3 +124,38 @@ def overwrite_partitions_table(df: DataFrame, table: str, partition_by: list[str
     ordered = _spread(df, partition_by).select(*target_columns)
     with dynamic_partition_overwrite(spark):
         ordered.write.insertInto(table, overwrite=True)
+
+
+def store_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet",
+                     table: str | None = None) -> None:
+    """Replace the partitions present in ``df``, in a folder or in a table kept there."""
+    if table is None:
+        overwrite_partitions_path(df, path, partition_by, fmt)
+    else:
+        overwrite_partitions_table(df, table, partition_by, fmt, path)
+
+
+def refresh_partitions(df: DataFrame, touched: DataFrame, path: str, column: str,
+                       fmt: str = "parquet", table: str | None = None) -> None:
+    """Replace every partition named in ``touched`` by the rows ``df`` has for it.
+
+    ``touched`` has one column of values of the partition ``column``. Dynamic
+    overwriting leaves a partition alone when ``df`` has no row for it, so
+    those that lost all rows are then overwritten by an empty file. Only their
+    names reach the driver.
+    """
+    spark = df.sparkSession
+    df = df.persist()
+    try:
+        store_partitions(df, path, [column], fmt, table)
+        names = touched.toDF("_touched").distinct()
+        emptied = names.join(df.select(column).distinct(), F.col("_touched").eqNullSafe(F.col(column)),
+                             "left_anti").collect()
+    finally:
+        df.unpersist()
+    rest = StructType([field for field in df.schema if field.name != column])
+    for (value,) in emptied:
+        folder = f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+        spark.createDataFrame([], rest).write.format(fmt).mode("overwrite").save(f"{path}/{folder}")
+    if emptied and table is not None:
+        spark.catalog.refreshTable(table)

@@ -62,6 +62,14 @@ class DeliveryTables:
         """Rows of one delivery."""
         return snapshot_at(self.read(name), file_date)
 
+    def dates(self) -> list[str]:
+        """Every delivery date found in any table, ascending; only distinct dates reach the driver."""
+        found = None
+        for name in DATASETS:
+            one = self.read(name).select(DELIVERY_COLUMN).where(F.col(DELIVERY_COLUMN).isNotNull()).distinct()
+            found = one if found is None else found.union(one)
+        return sorted(row[0] for row in found.distinct().collect())
+
 
 def latest_delivery(df: DataFrame) -> Column:
     """The greatest delivery date of ``df`` as a scalar subquery column."""

@@ -42,7 +42,7 @@ from pitwall.operators.conform import (
 )
 from pitwall.operators.enrich import RACE_RESULT_COLUMNS, join_enriched
 from pitwall.operators.standings import DRIVER, delivery_seasons, refresh_seasons
-from pitwall.sinks.writers import overwrite_partitions_path
+from pitwall.sinks.writers import overwrite_partitions_path, refresh_partitions
 from pitwall.sources.deliveries import DeliveryTables
 from pitwall.sources.schemas import raw_schema
 
@@ -126,7 +126,7 @@ def refresh_streamed_standings(raw: DeliveryTables, landed: DataFrame, race_resu
     """Recompute the standings of the seasons a delivery touched."""
     stored = raw.spark.read.schema(schema).parquet(race_results)
     seasons = delivery_seasons(raw.read("races"), landed, file_date)
-    overwrite_partitions_path(refresh_seasons(stored, seasons, entity), sink, ["race_year"])
+    refresh_partitions(refresh_seasons(stored, seasons, entity), seasons, sink, "race_year")
 
 
 def stream_results(spark: SparkSession, raw: DeliveryTables, landing: str, sink: str,

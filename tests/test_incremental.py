@@ -7,13 +7,18 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from pitwall import reports, streaming
 from pitwall.operators.enrich import race_results_current
 from pitwall.operators.standings import DRIVER, wins_standings
 from pitwall.plans import incremental as inc
 from pitwall.plans.layout import Layout
 from pitwall.sources.deliveries import DeliveryTables
 
-from golden import DELIVERIES, write_golden
+from pitwall.sources.schemas import raw_schema
+
+from golden import CIRCUITS, CONSTRUCTORS, DELIVERIES, DRIVERS, RACES, result_rows, write_golden
+
+STANDINGS = ["race_year", "driver_name", "driver_nationality", "team", "total_points", "wins", "rank"]
 
 
 @pytest.fixture(scope="module")
@@ -97,3 +102,39 @@ def test_fact_load_keeps_only_latest_delivery_of_a_race(spark, golden, tmp_path)
     assert stored.columns[:2] == ["result_id", "race_id"]
     assert stored.count() == 14
     assert stored.filter(F.col("filename") != F.col("file_date")).count() == 0
+
+
+def _written(spark, folder, name, rows):
+    spark.createDataFrame(rows, raw_schema(name, with_delivery=True)).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+
+
+def test_a_season_that_loses_its_last_race_is_emptied(spark, tmp_path):
+    """Made-up correction: race 3, the only one of 2021 so far, moves to 2020."""
+    folder, dates = write_golden(spark, str(tmp_path / "raw")), DELIVERIES[:2]
+    moved = {r[0]: r if r[0] != 3 else (3, 2020, 4, 1, "Moved Grand Prix", r[5], r[6], "u") for r in RACES}
+    _written(spark, folder, "races", [r + (d,) for d in dates for r in RACES] + [r + ("2021-05-02",) for r in moved.values()])
+    results = [r for r in result_rows() if r[-1] in dates]
+    _written(spark, folder, "results", results + [r[:-1] + ("2021-05-02",) for r in results if r[1] == 3])
+    for name, rows in (("circuits", CIRCUITS), ("constructors", CONSTRUCTORS), ("drivers", DRIVERS)):
+        _written(spark, folder, name, [r + (d,) for d in (*dates, "2021-05-02") for r in rows])
+
+    expected = _content(reports.driver_standings_wins(spark, folder))
+    assert {r[0] for r in expected} == {2020}
+    assert _content(reports.refresh_driver_standings_seasons(spark, folder)) == expected
+    assert _content(streaming.stream_driver_standings(spark, folder)) == expected
+    layout = Layout.under(str(tmp_path / "layers"), processed_db="emptied_processed", presentation_db="emptied_presentation")
+    inc.replay_all_batches(DeliveryTables(spark, folder), "test", layout)
+    assert _content(spark.table("emptied_presentation.driver_standings").select(*STANDINGS)) == expected
+
+
+def test_a_first_delivery_without_a_fact_still_loads(spark, tmp_path):
+    folder = write_golden(spark, str(tmp_path / "raw"))
+    stops = spark.read.parquet(f"{folder}/pit_stops.parquet").filter(F.col("file_date") > DELIVERIES[0]).collect()
+    _written(spark, folder, "pit_stops", stops)
+    layout = Layout.under(str(tmp_path / "layers"), processed_db="absent_processed", presentation_db="absent_presentation")
+    for date in DELIVERIES[:2]:
+        counts = {r.dataset: r.rows for r in inc.incremental_load(DeliveryTables(spark, folder), date, "test", layout).collect()}
+        assert counts["load_pit_stops_batch"] == sum(r.file_date <= date for r in stops)
+    for table in ("absent_processed.results", "absent_processed.pit_stops", "absent_presentation.race_results"):
+        columns = {c.name: c for c in spark.catalog.listColumns(table)}
+        assert [c.name for c in columns.values() if c.isPartition] == ["race_id"] and columns["race_id"].dataType == "bigint"
