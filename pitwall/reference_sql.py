@@ -442,6 +442,91 @@ SELECT race_year, team, count(*) AS starts,
 FROM starts GROUP BY race_year, team
 """
 
+# Current laps and stops, each from the table's latest delivery of the race; repeated laps once.
+_LAPS = """
+cur_laps AS (
+  SELECT DISTINCT l.* FROM lap_times l
+  JOIN (SELECT raceId, max(file_date) AS fd FROM lap_times GROUP BY raceId) m
+    ON l.raceId = m.raceId AND l.file_date = m.fd
+  WHERE l.milliseconds IS NOT NULL),
+cur_stops AS (
+  SELECT p.* FROM pit_stops p
+  JOIN (SELECT raceId, max(file_date) AS fd FROM pit_stops GROUP BY raceId) m
+    ON p.raceId = m.raceId AND p.file_date = m.fd),
+stop_laps AS (SELECT DISTINCT raceId, driverId, lap FROM cur_stops
+              WHERE driverId IS NOT NULL AND lap IS NOT NULL),
+run_laps AS (SELECT * FROM cur_laps l WHERE NOT EXISTS (
+  SELECT 1 FROM stop_laps s WHERE s.raceId = l.raceId AND s.driverId = l.driverId AND s.lap = l.lap))
+"""
+
+STINT_PACE = "WITH " + _LAPS + """,
+stints AS (
+  SELECT l.raceId AS race_id, l.driverId AS driver_id, l.lap, l.milliseconds,
+         CAST(1 + (SELECT count(*) FROM stop_laps s WHERE s.raceId = l.raceId
+                   AND s.driverId = l.driverId AND s.lap < l.lap) AS INTEGER) AS stint
+  FROM run_laps l WHERE l.lap <> 1 AND l.raceId IN (SELECT raceId FROM cur_stops))
+SELECT race_id, driver_id, stint, min(lap) AS first_lap, max(lap) AS last_lap, count(*) AS laps,
+       avg(milliseconds) AS avg_ms,
+       CASE WHEN min(lap) < max(lap) THEN regr_slope(milliseconds, lap) END AS wear_ms
+FROM stints GROUP BY race_id, driver_id, stint
+"""
+
+LAP_TIME_CONSISTENCY = "WITH " + _LAPS + """
+SELECT raceId AS race_id, driverId AS driver_id, count(*) AS laps, avg(milliseconds) AS avg_ms,
+       stddev_samp(milliseconds) AS spread_ms
+FROM run_laps GROUP BY raceId, driverId
+"""
+
+QUALIFYING_TO_RACE_GAP = "WITH " + _CURRENT + """,
+cur_qualifying AS (
+  SELECT q.* FROM qualifying q
+  JOIN (SELECT raceId, max(file_date) AS fd FROM qualifying GROUP BY raceId) m
+    ON q.raceId = m.raceId AND q.file_date = m.fd),
+qualified AS (SELECT raceId, driverId, min(position) AS q FROM cur_qualifying
+              WHERE position IS NOT NULL AND driverId IS NOT NULL GROUP BY raceId, driverId),
+started AS (SELECT raceId, driverId, min(CASE WHEN grid > 0 THEN grid END) AS g,
+                   bool_and(grid = 0) FILTER (WHERE grid IS NOT NULL) AS pit_lane
+            FROM cur_results GROUP BY raceId, driverId)
+SELECT ra.year AS race_year, s.driverId AS driver_id, count(g) AS starts,
+       avg(q) FILTER (WHERE g IS NOT NULL) AS avg_qualifying, avg(g) AS avg_grid,
+       avg(g - q) AS avg_gap, count(*) FILTER (WHERE pit_lane) AS pit_lane_starts
+FROM started s JOIN qualified USING (raceId, driverId) JOIN races_l ra USING (raceId)
+WHERE g IS NOT NULL OR pit_lane GROUP BY ra.year, s.driverId
+"""
+
+
+def _history(name: str, key: str, columns: list[str]) -> str:
+    """Versions of one dimension, found snapshot by snapshot."""
+    same = " AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in columns)
+    names = ", ".join(f"CASE WHEN b.{key} IS NOT NULL AND a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END"
+                      for c in sorted(columns))
+    return f"""
+    SELECT '{name}' AS dataset, {key} AS id, file_date AS valid_from,
+           (SELECT min(d.file_date) FROM (SELECT DISTINCT file_date FROM {name}) d
+            WHERE d.file_date > s.file_date AND NOT EXISTS (
+              SELECT 1 FROM kept_{name} k WHERE k.{key} = s.{key} AND k.file_date = d.file_date)
+              OR d.file_date IN (SELECT n.file_date FROM starts_{name} n
+                                 WHERE n.{key} = s.{key} AND n.file_date > s.file_date)) AS valid_to,
+           changed
+    FROM starts_{name} s""", f"""
+    kept_{name} AS (SELECT {key}, file_date FROM {name}),
+    starts_{name} AS (
+      SELECT a.{key}, a.file_date, [x FOR x IN [{names}] IF x IS NOT NULL] AS changed
+      FROM {name} a LEFT JOIN {name} b ON a.{key} = b.{key} AND b.file_date =
+        (SELECT max(c.file_date) FROM {name} c WHERE c.{key} = a.{key} AND c.file_date < a.file_date)
+      WHERE b.{key} IS NULL OR NOT ({same}) OR b.file_date <
+        (SELECT max(file_date) FROM {name} WHERE file_date < a.file_date))"""
+
+
+_HISTORIES = [
+    _history("circuits", "circuitId", ["circuitRef", "name", "location", "country", "lat", "lng", "alt", "url"]),
+    _history("constructors", "constructorId", ["constructorRef", "name", "nationality", "url"]),
+    _history("drivers", "driverId", ["driverRef", "number", "code", "name", "dob", "nationality", "url"]),
+    _history("races", "raceId", ["year", "round", "circuitId", "name", "date", "time", "url"]),
+]
+DIMENSION_HISTORY = ("WITH " + ",".join(with_ for _, with_ in _HISTORIES)
+                     + " UNION ALL ".join(select for select, _ in _HISTORIES))
+
 # Query name -> reference SQL, for the reports that have one.
 BY_QUERY = {
     "ranked_dominant_drivers": RANKED_DOMINANT_DRIVERS,
@@ -485,4 +570,8 @@ BY_QUERY = {
     "nationality_points_by_season": NATIONALITY_POINTS_BY_SEASON,
     "standings_after_each_race": STANDINGS_AFTER_EACH_RACE,
     "team_reliability": TEAM_RELIABILITY,
+    "stint_pace": STINT_PACE,
+    "lap_time_consistency": LAP_TIME_CONSISTENCY,
+    "qualifying_to_race_gap": QUALIFYING_TO_RACE_GAP,
+    "dimension_history": DIMENSION_HISTORY,
 }

@@ -13,12 +13,13 @@ results, so they describe the state after every delivery so far.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import audit_clock
-from pitwall.operators import quality, stats
+from pitwall.operators import laps, quality, stats
 from pitwall.operators.conform import PARTITION_COLUMN, conform_full
 from pitwall.operators.dominance import dominance, rank_dominance, scored_finishes, season_trend
 from pitwall.operators.enrich import (
@@ -30,6 +31,7 @@ from pitwall.operators.enrich import (
     race_report as _race_report,
     race_results_current as _race_results_current,
 )
+from pitwall.operators.history import dimension_versions
 from pitwall.operators.standings import (
     CONSTRUCTOR,
     DRIVER,
@@ -41,9 +43,10 @@ from pitwall.operators.standings import (
 from pitwall.plans import full_refresh as _full, incremental as _inc
 from pitwall.plans.layout import Layout
 from pitwall.session import run_folder
-from pitwall.sinks.catalog import describe_table, temp_view
-from pitwall.sinks.writers import write_path
+from pitwall.sinks.catalog import create_layer_database, describe_table, temp_view
+from pitwall.sinks.writers import write_path, write_table
 from pitwall.sources.deliveries import DeliveryTables, collect_delivery_dates
+from pitwall.sources.schemas import DIMENSIONS, raw_schema
 
 # Data-source label stored in the lineage columns of the registered loads.
 DATA_SOURCE = "raw-deliveries"
@@ -380,6 +383,41 @@ def standings_after_each_race(spark: SparkSession, folder: str) -> DataFrame:
     return stats.standings_after_each_race(enrich_current(_tables(spark, folder)))
 
 
+def stint_pace(spark: SparkSession, folder: str) -> DataFrame:
+    """Pace and tyre wear of every driver between pit stops."""
+    return laps.stint_pace(_tables(spark, folder))
+
+
+def lap_time_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread of each driver's lap times in each race."""
+    return laps.lap_time_consistency(_tables(spark, folder))
+
+
+def qualifying_to_race_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Grid position against qualifying position per driver and season."""
+    return laps.qualifying_to_race_gap(_tables(spark, folder))
+
+
+def dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each circuit, team, driver and race changed, and which columns.
+
+    Every dimension's versions are stored with their values, in a table
+    ``<dimension>_history`` of the processed layer.
+    """
+    tables = _tables(spark, folder)
+    layout = Layout.for_run(spark, "history")
+    create_layer_database(spark, layout.processed_db, layout.processed)
+    found = []
+    for name in DIMENSIONS:
+        key = raw_schema(name).fieldNames()[0]
+        table = layout.processed_table(f"{name}_history")
+        write_table(dimension_versions(tables.read(name), key), table, layout.fmt,
+                    path=layout.processed_path(f"{name}_history"))
+        found.append(spark.table(table).select(F.lit(name).alias("dataset"), F.col(key).alias("id"),
+                                               "valid_from", "valid_to", "changed"))
+    return reduce(DataFrame.unionByName, found)
+
+
 # ---- full loads ---------------------------------------------------------------------
 
 def full_refresh_paths(spark: SparkSession, folder: str) -> DataFrame:
