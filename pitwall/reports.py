@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import audit_clock
+from pitwall.functions.columns import audit_clock, full_name
 from pitwall.operators import laps, quality, stats
 from pitwall.operators.conform import PARTITION_COLUMN, conform_full
 from pitwall.operators.dominance import dominance, rank_dominance, scored_finishes, season_trend
@@ -31,7 +31,10 @@ from pitwall.operators.enrich import (
     race_report as _race_report,
     race_results_current as _race_results_current,
 )
+from pitwall.operators.forecast import forecast_podiums, learn_podiums, starts
 from pitwall.operators.history import dimension_versions
+from pitwall.operators.ranking import rank_descending
+from pitwall.operators.rating import driver_scores
 from pitwall.operators.standings import (
     CONSTRUCTOR,
     DRIVER,
@@ -398,6 +401,30 @@ def qualifying_to_race_gap(spark: SparkSession, folder: str) -> DataFrame:
     return laps.qualifying_to_race_gap(_tables(spark, folder))
 
 
+def driver_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Drivers of all eras rated by whom they beat, with their rank."""
+    tables = _tables(spark, folder)
+    names = tables.latest("drivers").select(F.col("driverId").alias("driver_id"), full_name("name").alias("driver_name"))
+    ranked = rank_descending(driver_scores(tables.current("results")), "score")
+    return ranked.join(names, "driver_id", "left").select("driver_id", "driver_name", "races", "score", "rank")
+
+
+def podium_forecast(spark: SparkSession, folder: str, last_learned: int = 2010) -> DataFrame:
+    """Chance of a podium for every start after ``last_learned``, by a model of the seasons up to it.
+
+    The model is stored in the presentation layer. Without any start to learn from, the
+    chance is a half.
+    """
+    tables = _tables(spark, folder)
+    rows = starts(tables.current("results"), tables.latest("races"))
+    path = f"{run_folder(spark, 'podiums')}/presentation/podium_model"
+    known, new = rows.where(F.col("race_year") <= last_learned), rows.where(F.col("race_year") > last_learned)
+    if known.isEmpty():
+        return new.select("race_id", "driver_id", "race_year", F.lit(0.5).alias("probability"), "podium")
+    learn_podiums(known, path)
+    return forecast_podiums(new, path)
+
+
 def dimension_history(spark: SparkSession, folder: str) -> DataFrame:
     """When each circuit, team, driver and race changed, and which columns.
 
