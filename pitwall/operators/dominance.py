@@ -5,8 +5,8 @@ first down to 1 for tenth, so drivers and teams of different points systems
 compare. The analyses count, sum and average those scores per driver or team
 name, keep names with enough finishes, and rank them.
 
-The global rank runs over one row per kept name, after the threshold, so
-its single-partition window never sees raw rows.
+The global rank runs over one row per kept name, after the threshold, and
+is found by ranges of the mean score, so no task sorts all names.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import position_score
 from pitwall.operators.conform import constructor_dimension, driver_dimension
+from pitwall.operators.ranking import rank_descending
 from pitwall.sources.deliveries import DeliveryTables
 
 SCORED_COLUMNS = ["race_year", "team_name", "driver_name", "position", "points",
@@ -77,9 +78,7 @@ def dominance(scored: DataFrame, by: str, min_finishes: int,
 
 def rank_dominance(groups: DataFrame, rank_name: str) -> DataFrame:
     """Rank kept groups by mean score, ties sharing a rank with gaps."""
-    overall = Window.orderBy(F.col("avg_points").desc())
-    return (groups.withColumn(rank_name, F.rank().over(overall))
-            .orderBy(F.col("avg_points").desc()))
+    return rank_descending(groups, "avg_points", rank_name).orderBy(F.col("avg_points").desc())
 
 
 def season_trend(scored: DataFrame, by: str, min_finishes: int, top: int) -> DataFrame:

@@ -13,7 +13,7 @@ so each delivery's results take the names of that delivery's snapshots.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import audit_clock
@@ -157,10 +157,11 @@ def latest_per_race(rows: DataFrame) -> DataFrame:
     """Keep, for each race, the rows of the latest delivery present in ``rows``.
 
     This is the state partition replacement by ``race_id`` leaves after the
-    deliveries are applied in date order.
+    deliveries are applied in date order. ``rows`` may be a wide join, so it is
+    read once and compared within each race, which has a few dozen rows.
     """
-    last = rows.groupBy("race_id").agg(F.max("file_date").alias("file_date"))
-    return rows.join(last, ["race_id", "file_date"], "left_semi")
+    last = F.max("file_date").over(Window.partitionBy("race_id"))
+    return rows.withColumn("_last", last).where(F.col("file_date") == F.col("_last")).drop("_last")
 
 
 def race_results_current(tables: DeliveryTables, up_to: str | None = None,

@@ -98,11 +98,11 @@ def full_refresh_paths(spark: SparkSession, raw: DeliveryTables, layout: Layout,
         part = PARTITION_COLUMN.get(name)
         path = layout.processed_path(name)
         write_path(df, path, layout.fmt, [part] if part else None)
-        written.append((f"ingest_{name}", layout.read(spark, path)))
+        # Each folder is listed once, for the count and the joins below.
+        written.append((f"ingest_{name}", layout.read(spark, path, df.schema)))
 
-    proc = {name: layout.read(spark, layout.processed_path(name)) for name in DIMENSIONS}
-    results = layout.read(spark, layout.processed_path("results"))
-    enriched = enrich_processed(results, proc["races"], proc["circuits"], proc["drivers"],
+    proc = {name.removeprefix("ingest_"): df for name, df in written}
+    enriched = enrich_processed(proc["results"], proc["races"], proc["circuits"], proc["drivers"],
                                 proc["constructors"]).select(*ENRICHED_COLUMNS)
     write_path(enriched, layout.presentation_path("enriched_results"), layout.fmt)
     stored = layout.read(spark, layout.presentation_path("enriched_results"))

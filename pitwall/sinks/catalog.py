@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pitwall.sources.schemas import DELIVERY_COLUMN, RAW_LAYOUT, raw_schema
+from pitwall.sources.schemas import RAW_LAYOUT, raw_schema
 
 
 def _quote(name: str) -> str:
@@ -48,25 +48,21 @@ def register_table(spark: SparkSession, table: str, path: str, fmt: str,
     return spark.catalog.createTable(table, path=path, source=fmt, **kwargs)
 
 
-def register_raw_file_table(spark: SparkSession, table: str, folder: str, name: str,
-                            dates: list[str]) -> None:
-    """(Re)define a table over a raw CSV or JSON dataset where it lies, one partition per delivery.
+def register_raw_file_table(spark: SparkSession, table: str, root: str, name: str,
+                            delivered: bool = True) -> None:
+    """(Re)define a table over a raw CSV or JSON dataset where it lies, with its declared schema.
 
-    ``folder`` holds a folder for each delivery date. The table has the
-    dataset's declared schema and ``file_date``, the name of the folder a row
-    comes from. Replacing the definition leaves the files alone.
+    The table spans the dated folders under ``root``, those added later too. Replacing
+    the definition leaves the files alone. A dataset that was not ``delivered`` yet
+    is a table without files.
     """
     layout = RAW_LAYOUT[name]
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in raw_schema(name))
     options = ", ".join(f"'{key}' '{value}'" for key, value in layout.options)
     spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
-    spark.sql(f"CREATE TABLE {_quote(table)} ({columns}, {DELIVERY_COLUMN} STRING) USING {layout.fmt} "
-              + (f"OPTIONS ({options}) " if options else "")
-              + f"PARTITIONED BY ({DELIVERY_COLUMN}) LOCATION '{folder}'")
-    if dates:
-        parts = " ".join(f"PARTITION ({DELIVERY_COLUMN} = '{date}') LOCATION '{folder}/{date}/{layout.location}'"
-                         for date in dates)
-        spark.sql(f"ALTER TABLE {_quote(table)} ADD {parts}")
+    spark.sql(f"CREATE TABLE {_quote(table)} ({columns}) USING {layout.fmt}"
+              + (f" OPTIONS ({options})" if options else "")
+              + (f" LOCATION '{root}/*/{layout.location}'" if delivered else ""))
 
 
 def replace_table_as_select(spark: SparkSession, table: str, df: DataFrame,
