@@ -6,7 +6,7 @@ table is shuffled once, by race and driver, and never multiplied.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.sources.deliveries import DeliveryTables
@@ -47,6 +47,24 @@ def lap_time_consistency(tables: DeliveryTables) -> DataFrame:
         F.when(F.count(F.lit(1)) > 1, F.stddev_samp("milliseconds")).alias("spread_ms"))
 
 
+def race_trace(tables: DeliveryTables) -> DataFrame:
+    """Each driver's total time after every lap, and the gaps to the leader and to the car ahead.
+
+    Drivers are compared on the same lap number. From a lap without a time on, a driver
+    has no total and no gaps.
+    """
+    laps = tables.current("lap_times").where("lap >= 1").groupBy(
+        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap").agg(F.min("milliseconds").alias("ms"))
+    so_far = Window.partitionBy("race_id", "driver_id").orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
+    totals = laps.withColumn("total_ms", F.when(F.count("ms").over(so_far) == F.col("lap"), F.sum("ms").over(so_far)))
+    field = Window.partitionBy("race_id", "lap")
+    faster = field.orderBy("total_ms").rangeBetween(Window.unboundedPreceding, -1)
+    timed = F.col("total_ms").isNotNull()
+    return totals.select(
+        "race_id", "driver_id", "lap", "total_ms", (F.col("total_ms") - F.min("total_ms").over(field)).alias("gap_ms"),
+        F.when(timed, F.col("total_ms") - F.max("total_ms").over(faster)).alias("interval_ms"))
+
+
 def qualifying_to_race_gap(tables: DeliveryTables) -> DataFrame:
     """Mean grid position against qualifying position per driver and season: what penalties cost.
 

@@ -76,3 +76,21 @@ def refresh_seasons(race_results: DataFrame, seasons: DataFrame, entity: str) ->
     """
     same = race_results["race_year"].eqNullSafe(seasons["season"])
     return wins_standings(race_results.join(seasons, same, "left_semi"), entity)
+
+
+def standings_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of the driver standings that were added, removed or got other figures.
+
+    Both sides hold the same seasons. Null equals null, in names as well.
+    """
+    keys, figures = _WINS_KEYS[DRIVER], ["total_points", "wins", "rank"]
+    kind = "struct<total_points:double,wins:bigint,rank:int>"
+    none = F.lit(None).cast(kind)
+    both = before.select(*keys, F.struct(*figures).cast(kind).alias("old"), none.alias("new")).unionByName(
+        after.select(*keys, none.alias("old"), F.struct(*figures).cast(kind).alias("new")))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return (both.groupBy(*keys).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+            .where(~F.col("old").eqNullSafe(F.col("new")))
+            .select(*keys, change.alias("change"), *[
+                F.col(f"{side}.{figure}").alias(f"{side}_{figure.removeprefix('total_')}")
+                for figure in figures for side in ("old", "new")]))

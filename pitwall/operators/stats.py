@@ -88,11 +88,23 @@ def driver_career_summary(enriched: DataFrame) -> DataFrame:
                  F.sum("points").alias("total_points")))
 
 
+def _latest_delivery(figures: DataFrame) -> DataFrame:
+    """Of figures by race and delivery, those of each race's latest delivery.
+
+    Laps are summed up for every delivery and the older figures dropped afterwards, so
+    that the largest table is read once.
+    """
+    last = F.max("file_date").over(Window.partitionBy("race_id"))
+    return figures.withColumn("_last", last).filter(F.col("file_date") == F.col("_last")).drop("_last")
+
+
 def fastest_lap_per_race(tables: DeliveryTables) -> DataFrame:
     """Fastest lap of each race, with every driver who set that time."""
-    laps = tables.current("lap_times").filter(F.col("milliseconds").isNotNull())
-    best = (laps.groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"))
-            .agg(F.min(F.struct("milliseconds", "lap")).alias("b")))
+    timed = F.when(F.col("milliseconds").isNotNull(), F.struct("milliseconds", "lap"))
+    best = _latest_delivery(
+        tables.read("lap_times").filter(F.col("raceId").isNotNull())
+        .groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "file_date")
+        .agg(F.min(timed).alias("b")))
     race_best = F.min("b.milliseconds").over(Window.partitionBy("race_id"))
     return (best.withColumn("race_best", race_best)
             .filter(F.col("b.milliseconds") == F.col("race_best"))
@@ -126,10 +138,11 @@ def lap_time_percentiles(tables: DeliveryTables, accuracy: int = 1000) -> DataFr
     default stays ten times inside a 1% rank tolerance while keeping the
     sketches small.
     """
-    laps = tables.current("lap_times").filter(F.col("milliseconds").isNotNull())
+    laps = tables.read("lap_times").filter(F.col("raceId").isNotNull())
     q = F.percentile_approx("milliseconds", [0.5, 0.9], accuracy)
-    return (laps.groupBy(F.col("raceId").alias("race_id"))
-            .agg(F.count(F.lit(1)).alias("laps_timed"), q.alias("q"))
+    return (_latest_delivery(laps.groupBy(F.col("raceId").alias("race_id"), "file_date")
+                             .agg(F.count("milliseconds").alias("laps_timed"), q.alias("q")))
+            .filter(F.col("laps_timed") > 0)
             .select("race_id", "laps_timed", F.col("q")[0].cast("int").alias("p50_ms"),
                     F.col("q")[1].cast("int").alias("p90_ms")))
 
@@ -204,20 +217,23 @@ def nationality_points_by_season(enriched: DataFrame) -> DataFrame:
 def standings_after_each_race(enriched: DataFrame) -> DataFrame:
     """Running season points of each driver after every race they started.
 
-    Races on the same day count together (a range frame on the date). A
+    Races on the same day count together. A
     race without a date is on or before no date: it adds to no running
     total and has none of its own.
     """
     per_race = (enriched.groupBy("race_id", "driver_id")
                 .agg(F.max("race_year").alias("race_year"), F.max("race_day").alias("race_date"),
                      F.sum("points").alias("points")))
-    running = (Window.partitionBy("race_year", "driver_id")
-               .orderBy(F.col("race_date").asc_nulls_last())
-               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    dated = F.col("race_date").isNotNull()
-    total = F.sum(F.when(dated, F.col("points"))).over(running)
-    return per_race.select("race_year", "race_id", "race_date", "driver_id",
-                           F.when(dated, total).alias("cumulative_points"))
+    # Summed by day first, so that a driver who starts every race is as long as the season.
+    days = (per_race.filter(F.col("race_date").isNotNull()).groupBy("race_year", "driver_id", "race_date")
+            .agg(F.sum("points").alias("points"), F.collect_list("race_id").alias("races")))
+    running = (Window.partitionBy("race_year", "driver_id").orderBy("race_date")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    dated = days.withColumn("cumulative_points", F.sum("points").over(running))
+    undated = per_race.filter(F.col("race_date").isNull())
+    return (dated.select("race_year", F.explode("races").alias("race_id"), "race_date", "driver_id", "cumulative_points")
+            .unionByName(undated.select("race_year", "race_id", "race_date", "driver_id",
+                                        F.lit(None).cast("double").alias("cumulative_points"))))
 
 
 def team_reliability(enriched: DataFrame) -> DataFrame:

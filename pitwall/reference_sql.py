@@ -477,6 +477,21 @@ SELECT raceId AS race_id, driverId AS driver_id, count(*) AS laps, avg(milliseco
 FROM run_laps GROUP BY raceId, driverId
 """
 
+RACE_TRACE = """
+WITH laps AS (
+  SELECT l.raceId AS race_id, l.driverId AS driver_id, l.lap, min(l.milliseconds) AS ms
+  FROM lap_times l JOIN (SELECT raceId, max(file_date) AS fd FROM lap_times GROUP BY raceId) m
+    ON l.raceId = m.raceId AND l.file_date = m.fd
+  WHERE l.lap >= 1 GROUP BY ALL),
+totals AS (
+  SELECT race_id, driver_id, lap, CAST(CASE WHEN count(ms) OVER w = lap THEN sum(ms) OVER w END AS BIGINT) AS total_ms
+  FROM laps WINDOW w AS (PARTITION BY race_id, driver_id ORDER BY lap))
+SELECT race_id, driver_id, lap, total_ms, total_ms - min(total_ms) OVER (PARTITION BY race_id, lap) AS gap_ms,
+       total_ms - (SELECT max(b.total_ms) FROM totals b WHERE b.race_id = a.race_id AND b.lap = a.lap
+                   AND b.total_ms < a.total_ms) AS interval_ms
+FROM totals a
+"""
+
 QUALIFYING_TO_RACE_GAP = "WITH " + _CURRENT + """,
 cur_qualifying AS (
   SELECT q.* FROM qualifying q
@@ -571,6 +586,7 @@ BY_QUERY = {
     "standings_after_each_race": STANDINGS_AFTER_EACH_RACE,
     "team_reliability": TEAM_RELIABILITY,
     "stint_pace": STINT_PACE,
+    "race_trace": RACE_TRACE,
     "lap_time_consistency": LAP_TIME_CONSISTENCY,
     "qualifying_to_race_gap": QUALIFYING_TO_RACE_GAP,
     "dimension_history": DIMENSION_HISTORY,

@@ -43,7 +43,8 @@ from pitwall.operators.standings import (
     delivery_seasons,
     wins_standings,
 )
-from pitwall.plans import full_refresh as _full, incremental as _inc
+from pitwall.plans import full_refresh as _full, guarded as _guarded, incremental as _inc
+from pitwall.plans.changes import follow_standings
 from pitwall.plans.layout import Layout
 from pitwall.session import run_folder
 from pitwall.sinks.catalog import create_layer_database, describe_table, temp_view
@@ -396,6 +397,11 @@ def lap_time_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return laps.lap_time_consistency(_tables(spark, folder))
 
 
+def race_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps to the leader and to the car ahead after every lap."""
+    return laps.race_trace(_tables(spark, folder))
+
+
 def qualifying_to_race_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Grid position against qualifying position per driver and season."""
     return laps.qualifying_to_race_gap(_tables(spark, folder))
@@ -574,7 +580,7 @@ def _refresh(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     """
     tables = _tables(spark, folder)
     layout = Layout.for_run(spark, f"refresh-{entity}")
-    all_rows = batch_race_results(tables)
+    all_rows = batch_race_results(tables).drop("created_date").checkpoint()  # joined once for all deliveries
     where = None
     for file_date in tables.dates():
         state = latest_per_race(all_rows.filter(F.col("file_date") <= F.lit(file_date)))
@@ -593,6 +599,17 @@ def refresh_constructor_standings_seasons(spark: SparkSession, folder: str) -> D
     return _refresh(spark, folder, CONSTRUCTOR)
 
 
+def standings_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each delivery of results changed in the driver standings."""
+    tables = _tables(spark, folder)
+    return follow_standings(tables, Layout.for_run(spark, "changes"), collect_delivery_dates(tables.read("results")))
+
+
+def guarded_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Races delivered again: replaced, or held back because rows were missing."""
+    return _guarded.guarded_load(_tables(spark, folder), DATA_SOURCE, Layout.for_run(spark, "guarded"))
+
+
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the latest delivery after the earlier ones; stored rows per dataset."""
     tables = _tables(spark, folder)
