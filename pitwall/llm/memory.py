@@ -22,14 +22,12 @@ def hand_back() -> None:
 
 
 def tidy(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """For `mapInArrow`: hands memory back before a task, after each batch it returns, and at its end."""
+    """For `mapInArrow`: hands memory back before a task, which may be a worker's first of a new stage, and at its end."""
 
     @functools.wraps(task)
     def run(batches):
         hand_back()
-        for batch in task(batches):
-            yield batch
-            hand_back()
+        yield from task(batches)
         hand_back()
 
     return run
