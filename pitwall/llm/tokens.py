@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from pitwall.llm.text import Texts
 
-_MOST_WORDS = 1 << 19
+_MOST_WORDS = 1 << 20
 
 
 def default_tokenizer() -> str:
@@ -30,7 +30,7 @@ def ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
 
 
 class WordTokenizer:
-    """Encodes slices of texts; keeps the ids of up to about half a million words between calls."""
+    """Encodes slices of texts; keeps the ids of up to about a million words between calls."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
