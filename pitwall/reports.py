@@ -22,6 +22,7 @@ from pitwall.functions.columns import audit_clock, full_name
 from pitwall.operators import laps, quality, stats
 from pitwall.operators.conform import PARTITION_COLUMN, conform_full
 from pitwall.operators.dominance import dominance, rank_dominance, scored_finishes, season_trend
+from pitwall.operators.effects import driver_and_car_effects
 from pitwall.operators.enrich import (
     RACE_RESULT_COLUMNS,
     batch_race_results,
@@ -35,6 +36,7 @@ from pitwall.operators.forecast import forecast_podiums, learn_podiums, starts
 from pitwall.operators.history import dimension_versions
 from pitwall.operators.ranking import rank_descending
 from pitwall.operators.rating import driver_scores
+from pitwall.operators.season import season_chances
 from pitwall.operators.standings import (
     CONSTRUCTOR,
     DRIVER,
@@ -46,6 +48,7 @@ from pitwall.operators.standings import (
 from pitwall.plans import full_refresh as _full, guarded as _guarded, incremental as _inc
 from pitwall.plans.changes import follow_standings
 from pitwall.plans.layout import Layout
+from pitwall.plans.withdrawal import stored_points, withdraw_delivery as _withdraw
 from pitwall.session import run_folder
 from pitwall.sinks.catalog import create_layer_database, describe_table, temp_view
 from pitwall.sinks.writers import write_path, write_table
@@ -431,6 +434,27 @@ def podium_forecast(spark: SparkSession, folder: str, last_learned: int = 2010)
     return forecast_podiums(new, path)
 
 
+def season_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each driver's chance of the running season's title and of its top three."""
+    tables = _tables(spark, folder)
+    return season_chances(tables.current("results").distinct(), tables.latest("races"))
+
+
+def driver_or_car(spark: SparkSession, folder: str) -> DataFrame:
+    """Score per start that each driver reaches in an average car, and each car with an average driver.
+
+    Places one to ten score 10 to 1. A car is a team in one season.
+    """
+    tables = _tables(spark, folder)
+    races = tables.latest("races").select("raceId", F.col("year").alias("race_year"))
+    none = F.lit(None).cast("int")
+    starts = (tables.current("results").distinct().where("driverId is not null and constructorId is not null").join(races, "raceId")
+              .select(F.struct(F.col("driverId").alias("id"), none.alias("race_year")).alias("driver"),
+                      F.struct(F.col("constructorId").alias("id"), "race_year").alias("car"),
+                      F.when(F.col("position") <= 10, 11 - F.col("position")).otherwise(0).alias("score")))
+    return driver_and_car_effects(starts).select("kind", "key.id", "key.race_year", "starts", "expected")
+
+
 def dimension_history(spark: SparkSession, folder: str) -> DataFrame:
     """When each circuit, team, driver and race changed, and which columns.
 
@@ -624,6 +648,15 @@ def replay_all_batches(spark: SparkSession, folder: str) -> DataFrame:
     return _inc.replay_all_batches(tables, DATA_SOURCE, layout)
 
 
+def withdraw_delivery(spark: SparkSession, folder: str, file_date: str = "2021-04-18") -> DataFrame:
+    """Load every delivery, then take one back; rows and points of each partition left."""
+    tables = _tables(spark, folder)
+    layout = Layout.for_run(spark, "withdrawal")
+    _inc.replay_all_batches(tables, DATA_SOURCE, layout)
+    _withdraw(tables, file_date, DATA_SOURCE, layout)
+    return stored_points(layout, spark)
+
+
 def resume_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Run the latest delivery again after a run that stopped after its fact loads."""
     tables = _tables(spark, folder)
