@@ -38,11 +38,12 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 2, history
     """One row per window: conv_id, window (ascending), text, n_repeated and loss.
 
     `turns` has conv_id, turn, role and text; nulls in the last two count as empty, other
-    columns are ignored, equal turn numbers are ordered by role and text. New turns of a
-    window have at most `budget` tokens together; a turn of over a quarter of it is a window of its own. A
-    window also repeats up to `history` turns before it, if they have at most
-    `history_tokens` tokens in all, and the conversation's first turn if that is a system
-    turn. `n_repeated` turns at the start of the text are such repeats. `loss` is an array
+    columns are ignored, equal turn numbers are ordered by role and text. A window has at
+    most `budget` tokens, repeats included, unless it is a single turn that has more; a
+    turn of over a quarter of what the system turn leaves of it is the only new one in its
+    window. A window repeats the conversation's first turn if that is a system turn, and
+    then up to `history` turns before it that have at most `history_tokens` tokens in all,
+    as far as they fit. `n_repeated` turns at the start of the text are such repeats. `loss` is an array
     of struct(start, length), the characters of the text (from 1) that are new assistant
     text.
     """
@@ -51,11 +52,13 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 2, history
     by_turn = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     placed = turns.select(
         "*", F.row_number().over(by_turn).alias("place"), F.sum("size").over(by_turn.rowsBetween(Window.unboundedPreceding, 0)).alias("end"),
-        F.first(F.struct("role", "text")).over(by_turn).alias("opening"))
-    # Turns whose running sums end in one stretch fit the budget, for only the first can begin before it, by a quarter at most.
-    stretch = max(1, budget - budget // 4)
-    alone = F.col("size") > budget // 4
-    cell = F.struct(F.floor(F.col("end") / stretch).alias("cell"), F.when(alone, F.col("place")).otherwise(0).alias("own"))
+        F.first(F.struct("role", "text", "size")).over(by_turn).alias("opening"))
+    # Turns whose running sums end in one stretch fit the room beside the system turn, for only the first can begin before it, by a quarter at most.
+    system = F.when(F.col("opening.role") == "system", F.col("opening.size")).otherwise(0)
+    room = F.greatest(F.lit(budget) - system, F.lit(1))
+    quarter = F.floor(room / 4)
+    alone = F.col("size") > quarter
+    cell = F.struct(F.floor(F.col("end") / (room - quarter)).alias("cell"), F.when(alone, F.col("place")).otherwise(0).alias("own"))
     placed = placed.withColumn("cell", cell)
     starts = (F.lag("cell").over(by_turn).isNull()) | (F.lag("cell").over(by_turn) != F.col("cell"))
     placed = placed.withColumn("starts", starts.cast("int"))
@@ -64,14 +67,19 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 2, history
     ahead = [F.struct(F.lead("window", k).over(by_turn).alias("window"), F.lead("starts", k).over(by_turn).alias("starts"),
                       (F.lead("end", k).over(by_turn) - F.lead("size", k).over(by_turn) - F.col("end") + F.col("size")).alias("back")) for k in range(1, history + 1)]
     placed = placed.withColumn("ahead", F.array(*ahead) if ahead else F.array().cast("array<struct<window:bigint,starts:int,back:bigint>>"))
-    shown = F.transform(F.filter("ahead", lambda x: (x.starts == 1) & (x.back <= history_tokens)), lambda x: F.struct(x.window.alias("window"), F.lit(False).alias("new")))
-    everywhere = (placed.select("conv_id", "place", "role", "text", "opening", F.explode(F.concat(F.array(F.struct("window", F.lit(True).alias("new"))), shown)).alias("w"))
+    shown = F.transform(F.filter("ahead", lambda x: (x.starts == 1) & (x.back <= history_tokens)), lambda x: F.struct(x.window.alias("window"), F.lit(False).alias("new"), x.back.alias("tokens")))
+    everywhere = (placed.select("conv_id", "place", "role", "text", "opening", F.explode(F.concat(F.array(F.struct("window", F.lit(True).alias("new"), F.col("size").alias("tokens"))), shown)).alias("w"))
                   .select("conv_id", "place", "role", "text", "opening", "w.*"))
     rows = everywhere.groupBy("conv_id", "window").agg(
-        F.array_sort(F.collect_list(F.struct("place", "new", "role", "text"))).alias("turns"), F.first("opening").alias("opening"))
-    first = F.struct(F.lit(1).alias("place"), F.lit(False).alias("new"), F.col("opening.role").alias("role"), F.col("opening.text").alias("text"))
-    kept = (F.col("opening.role") == "system") & (F.col("turns")[0]["place"] > 1)
-    rows = rows.withColumn("turns", F.when(kept, F.concat(F.array(first), F.col("turns"))).otherwise(F.col("turns")))
+        F.array_sort(F.collect_list(F.struct("place", "new", "role", "text", "tokens"))).alias("turns"), F.first("opening").alias("opening"))
+    # The system turn is repeated first, then history as far as it fits; a repeated turn's tokens count all turns from it to the new ones.
+    spare = F.lit(budget) - F.aggregate(F.filter("turns", lambda x: x.new), F.lit(0).cast("long"), lambda n, x: n + x.tokens)
+    opened = (F.col("opening.role") == "system") & (F.filter("turns", lambda x: x.new)[0]["place"] > 1) & (F.col("opening.size") <= F.col("spare"))
+    rows = rows.withColumn("spare", spare).withColumn("opened", opened)
+    left = F.col("spare") - F.when(F.col("opened"), F.col("opening.size")).otherwise(0)
+    rows = rows.withColumn("left", left).withColumn("turns", F.filter("turns", lambda x: x.new | ((x.tokens <= F.col("left")) & ~(F.col("opened") & (x.place == 1)))))
+    first = F.struct(F.lit(1).alias("place"), F.lit(False).alias("new"), F.col("opening.role").alias("role"), F.col("opening.text").alias("text"), F.col("opening.size").alias("tokens"))
+    rows = rows.withColumn("turns", F.when(F.col("opened"), F.concat(F.array(first), F.col("turns"))).otherwise(F.col("turns")))
     written = F.transform("turns", lambda x: F.struct(
         x.new.alias("new"), (x.new & (x.role == "assistant")).alias("target"),
         F.concat(F.lit("<s>["), escaped(x.role), F.lit("]")).alias("head"), escaped(x.text).alias("body")))

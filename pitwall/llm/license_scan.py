@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.columns import set_apart
 from pitwall.llm.text import NOT_ALNUM, Texts, slices
 
 _GNU = "GNU General Public License", "GNU Lesser General Public License", "GNU Library General Public License", "GNU Affero General Public License"
@@ -152,6 +153,7 @@ def file_notices(files: DataFrame, templates=TEMPLATES, similar: float = SIMILAR
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[1:], pa.array(np.where(found, names[which], None), pa.string()), pa.array(np.where(found, np.minimum(best, 1), 0.0))], ["row", "license", "similarity"])
 
+    files = set_apart(files, "license", "similarity")
     out = files.select("text", F.struct(*files.columns).alias("row"))
     return out.mapInArrow(scan, f"row {out.schema['row'].dataType.simpleString()}, license string, similarity double").select("row.*", "license", "similarity")
 
@@ -163,8 +165,9 @@ def licensed_files(files: DataFrame, templates=TEMPLATES) -> DataFrame:
     it, or its own directory, that has a licence file with a known notice;
     `inherited_from` is that directory, else null. Several licence files of a directory
     that disagree give their names, sorted and joined by " AND ". A null path inherits
-    nothing.
+    nothing. Input columns named like results become `input_license` and so on.
     """
+    files = set_apart(files, "license", "similarity", "inherited_from")
     found = file_notices(files, templates).drop("text").checkpoint()
     directory = F.when(F.instr("path", "/") > 0, F.regexp_replace("path", "(?s)/[^/]*$", "")).otherwise(F.when(F.col("path").isNotNull(), ""))
     found = found.withColumn("_in", directory)

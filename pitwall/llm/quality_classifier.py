@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.columns import set_apart
 from pitwall.llm.memory import tidy
 from pitwall.llm.text import NOT_ALNUM, Texts, mix, slices
 
@@ -197,7 +198,11 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def judge(docs: DataFrame, scorers: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Adds `low_quality` and `toxic`, the probabilities by the scorers; all rows and columns stay."""
+    """Adds `low_quality` and `toxic`, the probabilities by the scorers; all rows and columns stay.
+
+    Input columns of these names become `input_low_quality` and `input_toxic`.
+    """
+    docs = set_apart(docs, "low_quality", "toxic")
     held = docs.sparkSession.sparkContext.broadcast(scorers)  # a quarter million weights each
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

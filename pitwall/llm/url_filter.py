@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm import exchange
+from pitwall.llm.columns import set_apart
 from pitwall.llm.text import mix, slices
 
 #: (verdict, rule); a rule is a host and the start of a path. It fits subdomains, too; the longest wins.
@@ -174,10 +175,11 @@ def url_scores(urls: DataFrame) -> DataFrame:
 def filter_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     """Adds host, path, rule, score and verdict (allow or block) to pages with a `url`.
 
-    All rows and columns stay. `rule` is null where no rule fits; `score` is positive
+    All rows and columns stay; input columns of these names become `input_host` and so on. `rule` is null where no rule fits; `score` is positive
     for URLs that resemble allowed ones. A null or empty URL scores 0. Without decided
     URLs to learn from, everything else is allowed.
     """
+    pages = set_apart(pages, "host", "path", "rule", "score", "verdict")
     host, path = host_and_path(F.col("url"))
     urls = pages.select("url", F.struct(*pages.columns).alias("page"), host.alias("host"), path.alias("path"))
     verdict, rule = (_decided(F.col("host"), F.col("path"), rules, i) for i in (0, 1))

@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitwall.llm.chat_windows import chat_windows, read_windows
 
@@ -38,11 +39,25 @@ def test_round_trip(spark, budget, history):
 
 
 def test_windows_by_hand(spark):
-    """An invented talk of 20-byte turns (9 tokens each): three new turns fit a budget of 40."""
+    """An invented talk of 20-byte turns (9 tokens each): a budget of 60 leaves 51 beside the system turn, four turns end in its first 39."""
     rows = [(1, i, role, c * 20, "") for i, (role, c) in enumerate([("system", "a"), ("user", "b"), ("assistant", "c"), ("user", "d"), ("assistant", "e")])]
     got = sorted((r.window, r.n_repeated, "".join(x[-1] for x in r.text.split("</s>")[:-1]), [r.text[x.start - 1 : x.start - 1 + x.length] for x in r.loss])
-                 for r in chat_windows(spark.createDataFrame(rows, SCHEMA), 40, 1, 100).collect())
-    assert got == [(1, 0, "abc", ["c" * 20]), (2, 2, "acde", ["e" * 20])]
+                 for r in chat_windows(spark.createDataFrame(rows, SCHEMA), 60, 1, 100).collect())
+    assert got == [(1, 0, "abcd", ["c" * 20]), (2, 2, "ade", ["e" * 20])]
+
+
+@pytest.mark.parametrize("budget,history_tokens", [(300, 100), (60, 60), (20, 5)])
+def test_whole_windows_fit_the_budget(spark, budget, history_tokens):
+    """Repeats included; only a turn that is larger on its own may exceed it. Tokens are characters here."""
+    frame = spark.createDataFrame(invented(), SCHEMA)
+    got = chat_windows(frame, budget, 3, history_tokens, tokens=F.length).collect()
+    plain = lambda x: x.replace("\\e", "]").replace("\\b", "[").replace("\\l", "<").replace("\\s", "\\")
+    repeats = 0
+    for r in got:
+        sizes = [len(plain(x.split("]", 1)[1])) for x in r.text.split("</s>")[:-1]]
+        assert sum(sizes) <= budget or len([x for x in sizes if x]) == 1
+        repeats += r.n_repeated
+    assert repeats > 0 or budget == 20
 
 
 def test_empty_table(spark):

@@ -77,3 +77,12 @@ def test_wrapped_notices(spark, mark):
     got = {r.row: r.license for r in file_notices(spark.createDataFrame(rows, "row int, text string")).collect()}
     assert [got[i] for i in range(len(notices))] == [name for name, _ in notices]
     assert not any(got[i] for i in got if i < 0)
+
+
+def test_input_columns_named_like_results_keep_their_values(spark):
+    """Made-up files that already have columns of these names."""
+    names = ("license", "Similarity", "inherited_from", "input_license")
+    rows = [("a/LICENSE", "Released under the MIT License.", *names), ("a/b.txt", "words", *names)]
+    got = licensed_files(spark.createDataFrame(rows, ["path", "text", *names])).collect()
+    assert [(r.input_input_license, r.input_license, r.input_Similarity, r.input_inherited_from) for r in got] == [("license", "input_license", "Similarity", "inherited_from")] * 2
+    assert {r.license for r in got} == {"MIT"}

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from pitwall.llm.quality_classifier import KEPT, judge, label_model, train
 
@@ -57,3 +58,5 @@ def test_odd_rows_and_no_labels(spark):
     assert out.columns == ["doc_id", "text", "row", "low_quality", "toxic"]
     assert out.count() == len(rows) and out.where("low_quality is null or toxic is null").count() == 0
     assert judge(frame.limit(0), train(frame.limit(0), none)).count() == 0
+    named = judge(frame.withColumn("toxic", F.lit("mine")), train(frame, none))
+    assert named.where("input_toxic = 'mine' and toxic is not null").count() == len(rows)

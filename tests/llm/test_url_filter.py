@@ -65,3 +65,11 @@ def test_new_contexts_still_tell(spark):
 
 def test_empty_table(spark):
     assert filter_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
+
+
+def test_input_columns_named_like_results_keep_their_values(spark):
+    names = ("Host", "path", "rule", "score", "verdict")
+    rows = [(1, "http://a.com/x", *names), (2, None, *names)]
+    got = filter_urls(spark.createDataFrame(rows, ["page_id", "url", *names])).collect()
+    assert len(got) == 2 and all(r[f"input_{name}"] == name for r in got for name in names)
+    assert {r.host for r in got} == {"a.com", ""}
