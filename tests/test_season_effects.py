@@ -51,6 +51,15 @@ def test_chances_equal_those_of_all_endings(spark, to_come):
     assert (got[1].points, got[1].wins, got[4].points) == (20.0, 1, 0.0)
 
 
+def test_a_long_calendar_costs_no_more(spark):
+    """Two of three races were won by driver 1, so twenty thousand more leave no doubt; they are never listed for each ending."""
+    runs = [(race, driver, 1 if driver == winner else 2, 10.0 if driver == winner else 6.0)
+            for race, winner in ((1, 1), (2, 1), (3, 2)) for driver in (1, 2)]
+    races = spark.range(1, 20_004).select(F.col("id").alias("raceId"), F.lit(2021).alias("year"))
+    got = {x.driver_id: (x.points, x.wins, x.title_chance, x.top3_chance) for x in season_chances(spark.createDataFrame(runs, RESULTS), races).collect()}
+    assert got == {1: (26.0, 2, 1.0, 1.0), 2: (22.0, 1, 0.0, 1.0)}
+
+
 def test_no_season_has_no_chances(spark):
     assert season_chances(spark.createDataFrame([], RESULTS), spark.createDataFrame([(1, 2021)], RACES)).count() == 0
 
