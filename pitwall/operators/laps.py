@@ -51,9 +51,10 @@ def race_trace(tables: DeliveryTables) -> DataFrame:
     """Each driver's total time after every lap, and the gaps to the leader and to the car ahead.
 
     Drivers are compared on the same lap number. From a lap without a time on, a driver
-    has no total and no gaps.
+    has no total and no gaps. Laps are dealt out by race, which serves every step, so the
+    largest table is shuffled once.
     """
-    laps = tables.current("lap_times").where("lap >= 1").groupBy(
+    laps = tables.current("lap_times").where("lap >= 1").select("raceId", "driverId", "lap", "milliseconds").repartition("raceId").groupBy(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap").agg(F.min("milliseconds").alias("ms"))
     so_far = Window.partitionBy("race_id", "driver_id").orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
     totals = laps.withColumn("total_ms", F.when(F.count("ms").over(so_far) == F.col("lap"), F.sum("ms").over(so_far)))

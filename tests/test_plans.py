@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from pitwall import reports
@@ -45,3 +47,8 @@ def test_season_trend_scans_the_finishes_once(spark, sf001, capsys):
     trend, ranking = (_plan(getattr(reports, name)(spark, sf001), capsys).count("ReadSchema")
                       for name in ("top_drivers_by_season", "dominant_drivers_all_time"))
     assert trend == ranking
+
+
+def test_laps_are_dealt_out_by_race_alone(spark, sf001, capsys):
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", _plan(reports.race_trace(spark, sf001), capsys))
+    assert keys and not [key for key in keys if "driver" in key.lower() or "lap" in key]
