@@ -38,7 +38,7 @@ def _best_places(seed: int, run: int, left: int) -> Callable[[pd.DataFrame], pd.
         standing = np.add.reduceat(score, first)
         # The last chance is that of the races in which no known driver started.
         chances = np.append(np.full(races.size, 1 / run), max(0.0, 1 - races.size / run))
-        draw = np.random.default_rng([seed, int(scored["block"].iloc[0])])
+        draw = np.random.default_rng([int(scored["block"].iloc[0]), seed])
         titles, top3 = np.zeros((2, drivers.size), "int64")
         together = max(1, SCORES // score.size)
         for start in range(0, BLOCK, together):
