@@ -9,6 +9,7 @@ import pytest
 
 from pitwall.operators.conform import conform_batch, conform_full
 from pitwall.sinks.catalog import create_layer_database, reset_layer_database
+from pitwall.session import LISTING_TASKS, RECOMMENDED_CONF, run_folder
 from pitwall.sinks.writers import (
     overwrite_partitions_path,
     overwrite_partitions_table,
@@ -114,3 +115,13 @@ def test_reset_keeps_a_database_with_managed_tables(spark, tmp_path):
     with pytest.raises(ValueError, match="managed"):
         reset_layer_database(spark, "reset_test")
     assert spark.table("reset_test.managed").count() == 3
+
+
+def test_jobs_list_their_folders_with_few_tasks(spark):
+    spark.conf.unset(LISTING_TASKS)
+    run_folder(spark, "listing")
+    assert spark.conf.get(LISTING_TASKS) == RECOMMENDED_CONF[LISTING_TASKS]
+    spark.conf.set(LISTING_TASKS, "7")
+    run_folder(spark, "listing")
+    assert spark.conf.get(LISTING_TASKS) == "7"
+    spark.conf.unset(LISTING_TASKS)
