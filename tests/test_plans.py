@@ -27,6 +27,7 @@ def _plan(df, capsys) -> str:
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_cartesian_product_or_python_rows(spark, sf001, name, capsys):
     plan = _plan(getattr(reports, name)(spark, sf001), capsys)
+    spark.catalog.dropTempView("v_dominant_teams")  # a session view is listed in every database
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
