@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm import exchange
@@ -72,12 +72,24 @@ def _prefix_entries(tokens: np.ndarray, power: np.ndarray, size: int, similar: t
     return np.unique(np.concatenate(entries))
 
 
-def _parity(tokens: np.ndarray) -> int:
-    """64 bits that tell which of as many buckets hold an odd number of the tokens.
+def _parity(tokens: np.ndarray, size: int) -> np.ndarray:
+    """Bits, 64 a word, that tell which of as many buckets hold an odd number of the tokens.
 
-    Two sets differ in at least as many tokens as their sketches differ in bits.
+    Two sets differ in at least as many tokens as their sketches differ in bits. A sketch
+    has more bits than the set has shingles, up to 4096: with much fewer, long sets that
+    differ widely would look alike.
     """
-    return int(np.bitwise_xor.reduce(np.uint64(1) << (mix(tokens) & np.uint64(63)), initial=np.uint64(0)).view(np.int64))
+    bits = 64 << min(max(size.bit_length() - 6, 0), 6)
+    odd = np.bincount((mix(tokens) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view(np.int64)
+
+
+def _differing_bits(a: Column, b: Column) -> Column:
+    """In how many bits two sketches differ; if one has twice the words, its halves are laid over each other."""
+    words = F.least(F.size(a), F.size(b))
+    differ = lambda x, y: F.zip_with(x, y, lambda p, q: p.bitwiseXOR(q))
+    folded = lambda x: F.when(F.size(x) == words, x).otherwise(differ(F.slice(x, 1, words), F.slice(x, words + 1, words)))
+    return F.aggregate(differ(folded(a), folded(b)), F.lit(0), lambda n, word: n + F.bit_count(word))
 
 
 def _sets(docs: DataFrame, n: int, similar: tuple[int, int]) -> DataFrame:
@@ -157,14 +169,14 @@ def _sets(docs: DataFrame, n: int, similar: tuple[int, int]) -> DataFrame:
                 entry = _prefix_entries(own, powers, int(sizes[i]), similar)
                 entries.append(entry.view(np.int64))
                 tokens.append(own.view(np.int64) if len(entry) else None)
-                sketches.append(_parity(own) if len(entry) else None)
+                sketches.append(_parity(own, int(sizes[i])) if len(entry) else None)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[some]), pa.array(sizes[some]), pa.array(keys[some]), pa.array(tokens, pa.list_(pa.int64())), pa.array(entries, pa.list_(pa.int64())), pa.array(sketches, pa.int64())],
+                [pa.array(ids[some]), pa.array(sizes[some]), pa.array(keys[some]), pa.array(tokens, pa.list_(pa.int64())), pa.array(entries, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
                 ["doc_id", "size", "key", "tokens", "entries", "sketch"])
 
     sent = exchange.exchanged(docs.mapInArrow(tidy(shingle), exchange.schema("token", "doc", "id", "size", "key")))
     counted = sent.mapInArrow(tidy(count), exchange.schema("token", "doc", "power", "id", "size", "key"))
-    return exchange.exchanged(counted).mapInArrow(tidy(index), "doc_id long, size long, key long, tokens array<bigint>, entries array<bigint>, sketch long")
+    return exchange.exchanged(counted).mapInArrow(tidy(index), "doc_id long, size long, key long, tokens array<bigint>, entries array<bigint>, sketch array<bigint>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similar: tuple[int, int]) -> DataFrame:
@@ -209,7 +221,7 @@ def similar_groups(docs: DataFrame, words: int = 5, similar: tuple[int, int] = (
     unsettled = (label.where("doc_id <> a").join(label.where("apart").select("entry").distinct(), "entry", "left_semi")
                  .join(traits, "doc_id").select("entry", "doc_id", "size", "label", "apart", "sketch", "alone"))
     left = unsettled.where("apart").select("entry", *(F.col(x).alias(f"a_{x}") for x in ("doc_id", "size", "label", "sketch", "alone")))
-    differences = F.col("a_alone") + F.col("alone") + F.bit_count(F.col("a_sketch").bitwiseXOR(F.col("sketch")))
+    differences = F.col("a_alone") + F.col("alone") + _differing_bits(F.col("a_sketch"), F.col("sketch"))
     # Of two that are both apart from the pivot, one order is enough.
     more = (left.join(unsettled, "entry").where("a_label <> label and (not apart or a_doc_id < doc_id)")
             .where(sizes_fit(F.col("a_size"), F.col("size")))

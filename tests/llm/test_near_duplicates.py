@@ -84,5 +84,21 @@ def test_similar_sets_share_an_entry(monkeypatch):
         assert len(np.intersect1d(*entries)), (size, similar)
 
 
+def test_sketches_tell_long_sets_apart(spark):
+    """Sets that share half of their shingles differ in more bits than similar ones may, and never in more than they differ."""
+    pick = np.random.default_rng(3)
+    rows, want = [], []
+    for size in (30, 63, 64, 400, 511, 1200, 4000):
+        for other in (size, size + size // 5):
+            everything = pick.integers(0, 1 << 62, size + other).astype(np.uint64)
+            a, b = everything[:size], everything[size - size // 2 : size - size // 2 + other]
+            rows.append((len(rows), near_duplicates._parity(a, size).tolist(), near_duplicates._parity(b, other).tolist()))
+            want.append((size + other, size + other - 2 * (size // 2)))
+    table = spark.createDataFrame(rows, "i int, a array<bigint>, b array<bigint>")
+    for i, bits in table.select("i", near_duplicates._differing_bits(table.a, table.b)).collect():
+        both, differ = want[i]
+        assert both / 9 < bits <= differ, want[i]
+
+
 def test_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
