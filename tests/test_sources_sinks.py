@@ -92,6 +92,29 @@ def test_partition_replacement_on_tables_binds_by_name(spark, tmp_path):
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").upper() == "STATIC"
 
 
+def test_first_load_by_race_equals_spark_writer(spark, tmp_path):
+    """One file a race, also for a null race, with the values and types that Spark's writer stores."""
+    rows = spark.range(4000).selectExpr(
+        "nullif(id % 40, 7) AS race_id", "nullif(concat('\u00e9 ', id), '\u00e9 3') AS v", "CAST(id AS FLOAT) / 3 AS points",
+        "CAST(id AS INT) AS lap", "timestamp_micros(id * 1000003 - 900000000000000) AS at", "DATE'1950-05-13' AS day")
+    rows.write.partitionBy("race_id").parquet(str(tmp_path / "spark"))
+    overwrite_partitions_path(rows, str(tmp_path / "path"), ["race_id"])
+    create_layer_database(spark, "first_load")
+    overwrite_partitions_table(rows.limit(0), "first_load.laps", ["race_id"], path=str(tmp_path / "table"))  # no row yet
+    overwrite_partitions_table(rows, "first_load.laps", ["race_id"])
+    expected = spark.read.schema(rows.schema).parquet(str(tmp_path / "spark")).select(*rows.columns)
+    for stored in (spark.read.schema(rows.schema).parquet(str(tmp_path / "path")), spark.table("first_load.laps")):
+        stored = stored.select(*rows.columns)
+        assert stored.dtypes == rows.dtypes and stored.count() == 4000
+        assert stored.exceptAll(expected).isEmpty()
+    for name in ("path", "table"):
+        folders = [x for x in (tmp_path / name).iterdir() if x.is_dir()]
+        assert len(folders) == 40 and all(os.listdir(x) == ["part-0.parquet"] for x in folders)
+    # A later load replaces its races only.
+    overwrite_partitions_table(rows.where("race_id = 5").limit(1), "first_load.laps", ["race_id"])
+    assert spark.table("first_load.laps").count() == 3901
+
+
 def test_routed_writer_rejects_unknown_targets(spark, tmp_path):
     df = spark.range(1)
     write_routed(df, "path", path=str(tmp_path / "p"))
