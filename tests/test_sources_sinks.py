@@ -6,6 +6,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitwall.operators.conform import conform_batch, conform_full
 from pitwall.sinks.catalog import create_layer_database, reset_layer_database
@@ -13,6 +14,8 @@ from pitwall.session import LISTING_TASKS, RECOMMENDED_CONF, run_folder
 from pitwall.sinks.writers import (
     overwrite_partitions_path,
     overwrite_partitions_table,
+    read_partitions,
+    refresh_partitions,
     write_routed,
 )
 from pitwall.sources.files import scan_all_batches, scan_dated_batch, scan_raw_file
@@ -115,6 +118,37 @@ def test_first_load_by_race_equals_spark_writer(spark, tmp_path):
     assert spark.table("first_load.laps").count() == 3901
 
 
+def test_later_loads_by_race_keep_one_file_a_race(spark, tmp_path):
+    """Later loads replace files in place, also for a null race and one that lost its rows, and show in the table."""
+    create_layer_database(spark, "later_load")
+    table, path = "later_load.laps", str(tmp_path / "laps")
+    schema = "race_id BIGINT, at TIMESTAMP, v STRING"
+    rows = lambda *ids, v: spark.createDataFrame([(i, None, v) for i in ids], schema).withColumn("at", F.lit("1500-01-01 00:00:01").cast("timestamp"))
+    overwrite_partitions_table(rows(1, 2, None, v="first"), table, ["race_id"], path=path)
+    assert spark.table(table).count() == 3
+    overwrite_partitions_table(rows(2, None, 4, v="second"), table, ["race_id"], path=path)
+    refresh_partitions(rows(5, v="third"), spark.createDataFrame([(1,), (5,)], "r BIGINT"), path, "race_id", table=table)
+    assert all(os.listdir(x) == ["part-0.parquet"] for x in (tmp_path / "laps").iterdir() if x.is_dir())
+    expected = {(2, "second"), (None, "second"), (4, "second"), (5, "third")}
+    stored = read_partitions(spark, path, rows(1, v="").schema, "race_id")
+    for found in (stored, spark.table(table)):
+        assert {tuple(x) for x in found.select("race_id", "v").collect()} == expected
+    assert stored.exceptAll(spark.table(table).select(*stored.columns)).isEmpty()
+    asked = spark.createDataFrame([(2,), (3,), (None,)], "race_id BIGINT")
+    assert read_partitions(spark, path, stored.select("v").schema, "race_id", values=asked).count() == 2
+
+
+def test_races_of_another_writer_are_replaced_as_a_whole(spark, tmp_path):
+    path = str(tmp_path / "laps")
+    old = spark.range(6).selectExpr("id % 3 AS race_id", "id AS v", "timestamp_seconds(id - 9000000000) AS at")
+    old.repartition(3).write.partitionBy("race_id").parquet(path)
+    overwrite_partitions_path(old.where("v in (1, 2, 5)").withColumn("v", F.lit(9).cast("bigint")), path, ["race_id"])
+    expected = spark.read.schema(old.schema).parquet(path).select(*old.columns)
+    stored = read_partitions(spark, path, old.schema, "race_id")
+    assert stored.count() == 5 and stored.where("v = 9").count() == 3
+    assert stored.exceptAll(expected).isEmpty()
+
+
 def test_routed_writer_rejects_unknown_targets(spark, tmp_path):
     df = spark.range(1)
     write_routed(df, "path", path=str(tmp_path / "p"))
