@@ -9,9 +9,11 @@ consumed, and return what the sink holds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pitwall.operators.enrich import RACE_RESULT_COLUMNS
 from pitwall.session import run_folder
+from pitwall.sinks.writers import read_partitions
 from pitwall.sources.deliveries import DeliveryTables
 from pitwall.streaming.deliveries import (
     land_deliveries,
@@ -44,7 +46,7 @@ def stream_race_results(spark: SparkSession, folder: str) -> DataFrame:
     landing = land_deliveries(raw, "results", f"{root}/landing/results")
     sink = f"{root}/presentation/race_results"
     stream_results(spark, raw, landing, sink, f"{root}/progress/race_results")
-    return spark.read.schema(RACE_RESULTS_SCHEMA).parquet(sink).select(*RACE_RESULT_COLUMNS)
+    return read_partitions(spark, sink, StructType.fromDDL(RACE_RESULTS_SCHEMA), "race_id").select(*RACE_RESULT_COLUMNS)
 
 
 def stream_driver_standings(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,6 +70,6 @@ def stream_lap_times_load(spark: SparkSession, folder: str) -> DataFrame:
     landing = land_deliveries(raw, "lap_times", f"{root}/landing/lap_times")
     sink = f"{root}/processed/lap_times"
     stream_lap_times(spark, landing, sink, f"{root}/progress/lap_times", DATA_SOURCE)
-    return spark.read.schema(LAP_TIMES_SCHEMA).parquet(sink).select(
+    return read_partitions(spark, sink, StructType.fromDDL(LAP_TIMES_SCHEMA), "race_id").select(
         "race_id", "driver_id", "lap", "position", "time", "milliseconds", "ingestion_date",
         "filename", "data_source", "file_date")

@@ -41,8 +41,8 @@ from pitwall.operators.conform import (
     result_facts,
 )
 from pitwall.operators.enrich import RACE_RESULT_COLUMNS, join_enriched
-from pitwall.operators.standings import DRIVER, delivery_seasons, refresh_seasons
-from pitwall.sinks.writers import overwrite_partitions_path, refresh_partitions
+from pitwall.operators.standings import DRIVER, STANDINGS_COLUMNS, delivery_seasons, refresh_seasons
+from pitwall.sinks.writers import overwrite_partitions_path, read_partitions, refresh_partitions
 from pitwall.sources.deliveries import DeliveryTables
 from pitwall.sources.schemas import raw_schema
 
@@ -73,26 +73,24 @@ def _changed_deliveries(batch: DataFrame, name: str, landing: str) -> Iterator[t
         yield file_date, landed.filter(F.col("file_date") == F.lit(file_date))
 
 
-def _read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    """The sink as stored, or None before its first micro-batch."""
+def _newer_than_sink(rows: DataFrame, sink: str) -> DataFrame:
+    """Rows of each race's latest delivery, unless the sink holds a later one.
+
+    Only the races of ``rows`` are looked up in the sink.
+    """
+    spark = rows.sparkSession
+    last = rows.groupBy("race_id").agg(F.max("file_date").alias("file_date")).checkpoint()
     try:
-        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
-def _newer_than_sink(rows: DataFrame, sink: DataFrame | None) -> DataFrame:
-    """Rows of each race's latest delivery, unless the sink holds a later one."""
-    last = rows.groupBy("race_id").agg(F.max("file_date").alias("file_date"))
-    if sink is not None:
-        held = (sink.join(last.select("race_id"), "race_id", "left_semi")
-                .groupBy("race_id").agg(F.max("file_date").alias("held")))
+        held = read_partitions(spark, sink, StructType([rows.schema["race_id"], rows.schema["file_date"]]), "race_id",
+                               values=last.select("race_id"))
+    except AnalysisException as exc:  # before the first micro-batch
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        held = held.groupBy("race_id").agg(F.max("file_date").alias("held"))
         last = (last.join(held, "race_id", "left")
                 .filter(F.col("held").isNull() | (F.col("file_date") >= F.col("held")))
-                .select("race_id", "file_date"))
-        last = last.checkpoint()
+                .select("race_id", "file_date")).checkpoint()
     return rows.join(last, ["race_id", "file_date"], "left_semi")
 
 
@@ -115,7 +113,7 @@ def apply_result_batch(batch: DataFrame, raw: DeliveryTables, sink: str,
         constructor_dimension(pick("constructors"), keep_delivery=True),
         same_delivery=True,
     ).select(*RACE_RESULT_COLUMNS[:-1], stamp.alias("created_date"))
-    fresh = _newer_than_sink(rows, _read_sink(spark, sink, rows.schema))
+    fresh = _newer_than_sink(rows, sink)
     overwrite_partitions_path(fresh, sink, ["race_id"])
     return fresh
 
@@ -124,7 +122,7 @@ def refresh_streamed_standings(raw: DeliveryTables, landed: DataFrame, race_resu
                                schema: StructType, file_date: str, sink: str,
                                entity: str = DRIVER) -> None:
     """Recompute the standings of the seasons a delivery touched."""
-    stored = raw.spark.read.schema(schema).parquet(race_results)
+    stored = read_partitions(raw.spark, race_results, StructType([schema[name] for name in STANDINGS_COLUMNS]), "race_id")
     seasons = delivery_seasons(raw.read("races"), landed, file_date)
     refresh_partitions(refresh_seasons(stored, seasons, entity), seasons, sink, "race_year")
 
@@ -156,11 +154,10 @@ def stream_results(spark: SparkSession, raw: DeliveryTables, landing: str, sink:
 
 def apply_lap_batch(batch: DataFrame, sink: str, data_source: str, stamp=None) -> None:
     """Apply one delivery of raw lap times to the processed lap-times sink."""
-    spark = batch.sparkSession
     file_date = batch.select(F.max("file_date")).first()[0]
     rows = conform_batch(batch.filter(F.col("raceId").isNotNull()), "lap_times", file_date,
                          data_source, stamp)
-    fresh = _newer_than_sink(rows, _read_sink(spark, sink, rows.schema))
+    fresh = _newer_than_sink(rows, sink)
     overwrite_partitions_path(fresh, sink, ["race_id"])
 
 
