@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitwall.operators.conform import conform_batch
 from pitwall.plans.incremental import load_fact_batch
 from pitwall.plans.layout import Layout
-from pitwall.sinks.writers import overwrite_partitions_table
+from pitwall.sinks.writers import overwrite_partitions_table, read_partitions
 from pitwall.sources.deliveries import DeliveryTables, collect_delivery_dates
 
 #: What tells the rows of a race apart in each fact table.
@@ -57,7 +58,9 @@ def load_guarded(raw: DeliveryTables, name: str, file_date: str, data_source: st
     decided = spark.catalog.tableExists(decisions) and not spark.table(decisions).where(
         (F.col("dataset") == name) & (F.col("file_date") == file_date)).isEmpty()
     if not decided:
-        found = compare_keys(spark.table(table), rows, KEYS[name])
+        schema = StructType([rows.schema[column] for column in ("race_id", *KEYS[name])])
+        held = read_partitions(spark, layout.processed_path(name), schema, "race_id", layout.fmt, rows.select("race_id").distinct())
+        found = compare_keys(held, rows, KEYS[name])
         overwrite_partitions_table(
             found.select("race_id", "first", "missing", "added", (F.col("first") | (F.col("missing") == 0)).alias("replaced"),
                          F.lit(name).alias("dataset"), F.lit(file_date).alias("file_date")),
